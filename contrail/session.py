@@ -57,3 +57,11 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
     lookups are left to a shuffle join.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
