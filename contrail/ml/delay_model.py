@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -122,7 +123,9 @@ class DelayModel:
         return self._stage(RandomForestRegressionModel)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return self.pipeline_model.transform(df)
+        """Score ``df``. Forest prediction walks every tree per row, so a batch
+        held in fewer partitions than there are cores is spread first."""
+        return self.pipeline_model.transform(df if df.isStreaming else spread_partitions(df))
 
     def save(self, path: str) -> None:
         self.pipeline_model.write().overwrite().save(path)
@@ -140,13 +143,29 @@ class DelayModel:
         return spark.createDataFrame(rows, "stage string, name string, value double")
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a frame read in fewer partitions than the cluster has cores.
+
+    Tree learning makes one pass per level over its input, so a training set
+    held in a couple of partitions leaves most cores idle. Large inputs
+    already have many partitions and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fit_delay_model(
     training: DataFrame,
     forest: ForestSettings | None = ForestSettings(),
     median_relative_error: float = 0.0,
     linear: bool = True,
 ) -> DelayModel:
-    return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(training))
+    """Fit the pipeline on ``training``, read once and kept for the many passes."""
+    spread = spread_partitions(training).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(spread))
+    finally:
+        spread.unpersist()
 
 
 def features_array(col: str = "features") -> F.Column:

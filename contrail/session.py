@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest lookup (rows) that is broadcast to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
