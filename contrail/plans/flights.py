@@ -10,11 +10,12 @@ aggregates that fit encodings, medians and metrics.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions import calendar, clock
-from contrail.functions.cyclical import MINUTE_PERIOD, cyclical_pair
+from contrail.functions import calendar
+from contrail.functions.cyclical import MINUTE_PERIOD
 from contrail.ml.delay_model import (
     PREDICTION_LR,
     PREDICTION_RF,
@@ -28,12 +29,17 @@ from contrail.ml.median_imputer import MedianImputer
 from contrail.ml.target_encoder import TargetEncoder
 from contrail.operators import cleaning, temporal
 from contrail.operators.encoding import category_label_means, category_mean_window as mean_window
-from contrail.operators.metrics import model_comparison, regression_metrics
-from contrail.operators.splitting import SAMPLES, sample_of, split_keyed as tag_keyed, split_random as tag_random
+from contrail.operators.metrics import model_comparison, r2_expr, regression_metrics, rmse_expr, unpivot_predictions
+from contrail.operators.splitting import sample_of, split_keyed as tag_keyed, split_random as tag_random
 from contrail.session import read_table, scratch_path
-from contrail.sources.layout import ALL_CATEGORIES, ENCODED_CATEGORIES, IMPUTED_COLUMNS, LABEL, REQUIRED_COLUMNS
-
-from pyspark.ml import Pipeline
+from contrail.sources.layout import (
+    ALL_CATEGORIES,
+    ENCODED_CATEGORIES,
+    FEATURE_COLUMNS,
+    IMPUTED_COLUMNS,
+    LABEL,
+    REQUIRED_COLUMNS,
+)
 
 RECORDS = "flight_records"
 
@@ -421,3 +427,26 @@ def train_delay_models(spark: SparkSession, data_dir: str, model_path: str | Non
     return loaded.parameters(spark).unionByName(extra)
 
 
+
+
+def delay_by_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R-squared of both models per carrier and keyed sample, with
+    row counts, to find carriers the model serves badly."""
+    tagged = _persisted(keyed_input(spark, data_dir))
+    scored = fit_on_training(tagged).transform(tagged)
+    long = unpivot_predictions(scored, {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF}, ["sample", "UniqueCarrier", LABEL])
+    return long.groupBy("Model", F.col("sample").alias("Sample"), "UniqueCarrier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(rmse_expr(LABEL, "prediction"), 3).alias("RMSE"),
+        F.round(r2_expr(LABEL, "prediction"), 3).alias("R_squared"),
+    )
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: the forest's impurity importance (summing to 1) and
+    the linear weight of the scaled feature, from the keyed Training fit."""
+    model = fit_on_training(_persisted(keyed_input(spark, data_dir)))
+    importances = model.forest.featureImportances.toArray()
+    weights = model.linear.coefficients.toArray()
+    rows = [(name, float(imp), float(w)) for name, imp, w in zip(FEATURE_COLUMNS, importances, weights)]
+    return spark.createDataFrame(rows, "feature string, forest_importance double, linear_weight double")

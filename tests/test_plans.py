@@ -68,3 +68,17 @@ def test_quantiles_within_label_range(spark, sf001):
     rows = flights.delay_quantiles_by_origin(spark, sf001).collect()
     assert all(-20 <= r.p50 <= 80 and -20 <= r.p90 <= 80 for r in rows)
     assert sum(r.flights for r in rows) == flights.prepare_model_input(spark, sf001).count()
+
+
+def test_ingest_rerun_adds_nothing(spark, sf001, tmp_path):
+    from contrail.plans.ingest import ingest_lines, read_ingested
+    from contrail.session import read_table
+
+    lines = read_table(spark, sf001, "feed_lines")
+    table, quarantine, log = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "log")
+    first = ingest_lines(lines, table, quarantine, log)
+    n = read_ingested(spark, table, log).count()
+    second = ingest_lines(lines, table, quarantine, log)
+    assert second.count() == 0
+    assert read_ingested(spark, table, log).count() == n
+    assert first.where("status = 'schema_mismatch'").count() == spark.read.parquet(quarantine).select("file_name").distinct().count()
