@@ -45,14 +45,17 @@ def split_random(
     it more than once if the input order is not deterministic.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
+    # One draw per row, held in a column: every comparison must read the
+    # same number, not draw a new one.
+    draw = "_split_draw"
+    u = F.col(draw)
     expr = None
     upper = 0.0
     for name, w in zip(names[:-1], weights[:-1]):
         upper += w / total
         expr = F.when(u < upper, F.lit(name)) if expr is None else expr.when(u < upper, F.lit(name))
     tag = F.lit(names[-1]) if expr is None else expr.otherwise(F.lit(names[-1]))
-    return df.withColumn(out, tag)
+    return df.withColumn(draw, F.rand(seed)).withColumn(out, tag).drop(draw)
 
 
 def sample_of(df: DataFrame, name: str, col: str = "sample") -> DataFrame:
