@@ -34,11 +34,36 @@ class ForestSettings:
     max_depth: int = 12
     max_bins: int = 128
     seed: int = 235498149
-    # Memory for node statistics per pass: more nodes per pass means fewer
-    # passes over the training data.
+    # Upper bound on memory for node statistics per pass (more nodes per pass
+    # means fewer passes over the data). Every concurrent task may hold this
+    # much, so the bound actually used is capped by the executor heap per
+    # task slot (see ``node_memory_mb``).
     max_memory_mb: int = 512
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
+
+
+def node_memory_mb(spark: SparkSession, requested: int) -> int:
+    """Node-statistics memory per task that the executors can afford.
+
+    A quarter of an executor's heap, shared by its concurrent tasks, and
+    never more than ``requested``. In local mode the executor is the
+    driver JVM, whose heap is read directly.
+    """
+    conf = spark.sparkContext.getConf()
+    if conf.get("spark.master", "local").startswith("local"):
+        heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+        slots = spark.sparkContext.defaultParallelism
+    else:
+        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1"))
+    return max(16, min(requested, int(heap_mb / 4 / max(slots, 1))))
+
+
 def preprocessing_stages(median_relative_error: float = 0.0, scale: bool = True) -> list:
     """Encoder, imputer, assembler and (optionally) scaler."""
     stages = [
@@ -59,8 +84,10 @@ def delay_pipeline(
     forest: ForestSettings | None = ForestSettings(),
     median_relative_error: float = 0.0,
     linear: bool = True,
+    node_memory: int | None = None,
 ) -> Pipeline:
-    """Stages in order; ``forest=None`` or ``linear=False`` leaves a model out."""
+    """Stages in order; ``forest=None`` or ``linear=False`` leaves a model out.
+    ``node_memory`` overrides the forest's node-statistics memory (MB)."""
     stages = preprocessing_stages(median_relative_error)
     if linear:
         stages.append(
@@ -83,7 +110,7 @@ def delay_pipeline(
                 maxDepth=forest.max_depth,
                 maxBins=forest.max_bins,
                 seed=forest.seed,
-                maxMemoryInMB=forest.max_memory_mb,
+                maxMemoryInMB=node_memory or forest.max_memory_mb,
                 cacheNodeIds=True,
             )
         )
@@ -161,9 +188,10 @@ def fit_delay_model(
     linear: bool = True,
 ) -> DelayModel:
     """Fit the pipeline on ``training``, read once and kept for the many passes."""
+    memory = node_memory_mb(training.sparkSession, forest.max_memory_mb) if forest is not None else None
     spread = spread_partitions(training).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(spread))
+        return DelayModel(delay_pipeline(forest, median_relative_error, linear, memory).fit(spread))
     finally:
         spread.unpersist()
 

@@ -28,7 +28,7 @@ def run_arrival_delay_job(
 ) -> tuple[DataFrame, DataFrame]:
     """(report, rejected files). A missing path raises ``InputPathError``."""
     flights, headers = read_delivered_csv(spark, csv_path)
-    rejected = headers.where(F.col("status") == STATUS_MISMATCH).select("file_path", "header")
+    rejected = headers.where(F.col("status") == STATUS_MISMATCH).select("file_path")
     n_rejected = rejected.count()
     if n_rejected:
         LOG.warning("%d delivered file(s) set aside: header does not match the flight layout", n_rejected)

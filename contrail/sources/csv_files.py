@@ -27,23 +27,25 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its path, first line and header status.
+    """One row per file: its path and header status.
 
     The first line of a file is the first row read from the split that
     starts at offset 0; ``monotonically_increasing_id`` follows read order
-    within a task, so the smallest id in that split is line 1. Only one
-    aggregate per file is shuffled, never the file's lines.
+    within a task, so the smallest id in that split is line 1. Each line is
+    reduced to a match flag and only the flag of the smallest id is kept
+    (``min_by`` over fixed-width values, a hash aggregate): one small row
+    per file is shuffled, never the file's lines.
     """
     text = _text(spark, path)
     first_split = text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("_pos"),
-        "value",
+        header_matches(F.col("value")).alias("_ok"),
     ).where(F.col("start") == 0)
-    headers = first_split.groupBy("file_path").agg(F.min_by("value", "_pos").alias("header"))
-    status = F.when(header_matches(F.col("header")), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_MISMATCH))
-    return headers.select("file_path", "header", status.alias("status"))
+    headers = first_split.groupBy("file_path").agg(F.min_by("_ok", "_pos").alias("_ok"))
+    status = F.when(F.col("_ok"), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_MISMATCH))
+    return headers.select("file_path", status.alias("status"))
 
 
 def read_flight_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:

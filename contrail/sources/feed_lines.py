@@ -57,13 +57,18 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """One row per file: status ('ok', 'empty', 'schema_mismatch') and the
-    number of non-empty data lines."""
+    number of non-empty data lines.
+
+    The header is reduced to a 0/1 match flag before aggregating, so the
+    per-file aggregate keeps fixed-width buffers and stays hash-based (a
+    string max would force a sort of every line).
+    """
     per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
+        F.max(F.when(F.col("line_no") == 1, header_matches(F.col("line")).cast("int"))).alias("_header_ok"),
         F.count(F.when(is_data_line(), 1)).alias("data_lines"),
     )
     status = (
-        F.when(~header_matches(F.col("_header")), F.lit(STATUS_MISMATCH))
+        F.when(F.coalesce(F.col("_header_ok"), F.lit(0)) != 1, F.lit(STATUS_MISMATCH))
         .when(F.col("data_lines") == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
