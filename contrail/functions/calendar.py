@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The non-leap year every flight date is placed in, whatever its own year.
-REFERENCE_YEAR = 2002
+CALENDAR_YEAR = 2002
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def pad_part(part: Column | str) -> Column:
 
 
 def date_from_parts(month: Column | str, day: Column | str) -> Column:
-    """The date (month, day) in the reference year, null when it does not exist.
+    """The date (month, day) in the fixed calendar year, null when it does not exist.
 
     The leap day is folded first, then each part is padded or cut to two
     characters. A part that is not two digits, a month outside 1..12 and a
@@ -41,7 +41,7 @@ def date_from_parts(month: Column | str, day: Column | str) -> Column:
     m = m_txt.try_cast("int")
     d = d_txt.try_cast("int")
     month_ok = m_txt.rlike("^[0-9]{2}$") & m.between(1, 12)
-    first = F.make_date(F.lit(REFERENCE_YEAR), F.when(month_ok, m), F.lit(1))
+    first = F.make_date(F.lit(CALENDAR_YEAR), F.when(month_ok, m), F.lit(1))
     last_day = F.dayofmonth(F.last_day(first))
     valid = month_ok & d_txt.rlike("^[0-9]{2}$") & (d >= 1) & (d <= last_day)
     return F.when(valid, F.date_add(first, d - 1))
