@@ -41,7 +41,7 @@ def category_label_means(
 def mapping_for(long_mapping: DataFrame, column: str, data_type, out: str) -> DataFrame:
     """The mapping of one column, keyed by a value of the column's own type."""
     return long_mapping.where(F.col("column") == F.lit(column)).select(
-        F.col("value").cast(data_type).alias(column), F.col("encoded").alias(out)
+        F.col("value").try_cast(data_type).alias(column), F.col("encoded").alias(out)
     )
 
 

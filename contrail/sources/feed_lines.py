@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_bad_double, is_bad_int, parse_double, parse_int
+from contrail.sources.errors import InputPathError, SchemaMismatchError
 from contrail.sources.layout import FLIGHT_LAYOUT, LAYOUT_NAMES
 
 LAYOUT_HEADER = ",".join(LAYOUT_NAMES)
@@ -120,3 +121,19 @@ def rejected_lines(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """All lines of files whose header fails, with the reason."""
     bad = statuses.where(F.col("status") == STATUS_MISMATCH).select("file_name", F.col("status").alias("reason"))
     return lines.join(bad, on="file_name", how="inner")
+
+
+def read_file(lines: DataFrame, file_name: str) -> DataFrame:
+    """Typed rows of one delivered file, checked before use.
+
+    Raises :class:`InputPathError` when no line of ``file_name`` exists and
+    :class:`SchemaMismatchError` when its header does not match the layout.
+    Only the file's one status row is brought to the driver.
+    """
+    one = lines.where(F.col("file_name") == F.lit(file_name))
+    status = validate_files(one).select("status").collect()
+    if not status:
+        raise InputPathError(file_name)
+    if status[0]["status"] == STATUS_MISMATCH:
+        raise SchemaMismatchError(f"header of {file_name} does not match the flight layout")
+    return parse_lines(one, keep=("file_name", "line_no", "delivered_at"))

@@ -99,3 +99,21 @@ def test_csv_reader_equals_line_parser(spark):
     from_files = sorted(repr(tuple(r)) for r in read_delivered_csv(spark, folder)[0].collect())
     parsed = fl.parse_lines(lines_frame(spark, {"f": lines})).drop("file_name", "line_no")
     assert from_files == sorted(repr(tuple(r)) for r in parsed.collect())
+
+
+def test_read_one_file_checks_it_first(spark):
+    swapped = LAYOUT_NAMES[:]
+    swapped[0], swapped[1] = swapped[1], swapped[0]
+    lines = lines_frame(spark, {"good": [HEADER.title(), GOOD, ""], "bad": [",".join(swapped), GOOD]})
+    assert fl.read_file(lines, "good").count() == 1
+    with pytest.raises(SchemaMismatchError):
+        fl.read_file(lines, "bad")
+    with pytest.raises(InputPathError):
+        fl.read_file(lines, "absent")
+
+
+def test_csv_job_missing_path(spark):
+    from contrail.plans.csv_job import run_arrival_delay_job
+
+    with pytest.raises(InputPathError):
+        run_arrival_delay_job(spark, os.path.join(tempfile.mkdtemp(prefix="contrail-csv-"), "missing"))
