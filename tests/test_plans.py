@@ -82,3 +82,19 @@ def test_ingest_rerun_adds_nothing(spark, sf001, tmp_path):
     assert second.count() == 0
     assert read_ingested(spark, table, log).count() == n
     assert first.where("status = 'schema_mismatch'").count() == spark.read.parquet(quarantine).select("file_name").distinct().count()
+
+
+def test_ingest_repeats_a_run_that_stopped_before_its_log(spark, sf001, tmp_path):
+    from contrail.plans.ingest import _write_batch, ingest_lines, read_ingested
+    from contrail.session import read_table
+    from contrail.sources import feed_lines as fl
+
+    lines = read_table(spark, sf001, "feed_lines")
+    table, quarantine, log = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "log")
+    # A run that wrote part of its rows and stopped before recording its files.
+    _write_batch(fl.accepted_rows(lines).limit(100), table, 0)
+    ingest_lines(lines, table, quarantine, log)
+    got = read_ingested(spark, table, log)
+    want = fl.accepted_rows(lines)
+    assert got.count() == want.count()
+    assert got.select("file_name", "line_no").distinct().count() == got.count()
