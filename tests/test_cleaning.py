@@ -1,5 +1,7 @@
 """Cleaning rules: change one field of an otherwise valid row."""
 
+import re
+
 import pytest
 
 from contrail.operators import cleaning, temporal
@@ -70,5 +72,7 @@ def test_restrict_time_domain_equals_join_to_full_domain(spark):
 def test_row_steps_do_not_shuffle(spark):
     df = rows_with(spark, "ArrDelay", [1, 2])
     plan = temporal.time_features(cleaning.clean_flights(df))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    # the only exchanges allowed are broadcasts of the fixed time domains
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"] * plan.count("Exchange")
+    assert "hashpartitioning" not in plan and "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -15,7 +15,9 @@ def executed_plan(df) -> str:
 def test_model_input_is_one_pruned_scan(spark, sf001):
     df = flights.prepare_model_input(spark, sf001)
     plan = executed_plan(df)
-    assert "Exchange" not in plan
+    # the only exchanges allowed are broadcasts of the fixed time domains
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"] * plan.count("Exchange")
+    assert "hashpartitioning" not in plan and "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
