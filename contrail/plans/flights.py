@@ -9,6 +9,8 @@ aggregates that fit encodings, medians and metrics.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -429,17 +431,45 @@ def train_delay_models(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 
+def segment_accuracy(
+    scored: DataFrame, by: Sequence[str], min_rows: int = 1, predictions: Mapping[str, str] | None = None
+) -> DataFrame:
+    """RMSE and R-squared of each model per sample and segment (``by``), with
+    the segment's row count; segments with fewer than ``min_rows`` rows in a
+    sample are left out of that sample's report.
+
+    One grouped aggregate over (model, sample, segment); partial aggregation
+    runs before the shuffle, so a segment holding most of the rows costs one
+    partial row per task, not one sorted group.
+    """
+    predictions = predictions or {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF}
+    long = unpivot_predictions(scored, predictions, ["sample", *by, LABEL])
+    report = long.groupBy("Model", F.col("sample").alias("Sample"), *by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(rmse_expr(LABEL, "prediction"), 3).alias("RMSE"),
+        F.round(r2_expr(LABEL, "prediction"), 3).alias("R_squared"),
+    )
+    return report.where(F.col("rows") >= min_rows) if min_rows > 1 else report
+
+
 def delay_by_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R-squared of both models per carrier and keyed sample, with
     row counts, to find carriers the model serves badly."""
     tagged = _persisted(keyed_input(spark, data_dir))
     scored = fit_on_training(tagged).transform(tagged)
-    long = unpivot_predictions(scored, {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF}, ["sample", "UniqueCarrier", LABEL])
-    return long.groupBy("Model", F.col("sample").alias("Sample"), "UniqueCarrier").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.round(rmse_expr(LABEL, "prediction"), 3).alias("RMSE"),
-        F.round(r2_expr(LABEL, "prediction"), 3).alias("R_squared"),
-    )
+    return segment_accuracy(scored, ["UniqueCarrier"])
+
+
+ROUTE_MIN_FLIGHTS = 30
+
+
+def delay_by_route_report(spark: SparkSession, data_dir: str, min_flights: int = ROUTE_MIN_FLIGHTS) -> DataFrame:
+    """RMSE and R-squared of both models per origin-destination route and
+    keyed sample, for routes with at least ``min_flights`` flights in that
+    sample, to find routes whose delays the features miss."""
+    tagged = _persisted(keyed_input(spark, data_dir))
+    scored = fit_on_training(tagged).transform(tagged)
+    return segment_accuracy(scored, ["Origin", "Dest"], min_rows=min_flights)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

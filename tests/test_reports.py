@@ -28,3 +28,55 @@ def test_drift_has_every_feature_per_day(spark, sf001):
     drift = departures.monitoring_input_drift(spark, sf001)
     per_day = drift.groupBy("day").agg(F.countDistinct("feature").alias("k")).collect()
     assert per_day and all(r.k == len(FEATURE_COLUMNS) for r in per_day)
+
+
+def _brute_segment_accuracy(rows, min_rows):
+    """Per (model, sample, origin, dest): rows, RMSE and R-squared, by loops."""
+    groups = {}
+    for sample, origin, dest, label, lr, rf in rows:
+        for model, pred in (("Lr", lr), ("Rf", rf)):
+            groups.setdefault((model, sample, origin, dest), []).append((label, pred))
+    out = {}
+    for key, pairs in groups.items():
+        if len(pairs) < min_rows:
+            continue
+        n = len(pairs)
+        sse = sum((y - p) ** 2 for y, p in pairs)
+        mean = sum(y for y, _ in pairs) / n
+        sst = sum((y - mean) ** 2 for y, _ in pairs)
+        out[key] = (n, round(math.sqrt(sse / n), 3), round(1 - sse / sst, 3) if sst > 0 else None)
+    return out
+
+
+def test_segment_accuracy_matches_brute_force(spark):
+    # small built rows: a hot route, a null destination, a one-flight route
+    # and a route whose labels are all equal (R-squared undefined)
+    rows = [("Training", "SFO", "LAX", 10 + i % 7, 9.5 + i % 5, 11.0 - i % 3) for i in range(40)]
+    rows += [("Training", "SFO", None, 3, 1.0, 4.0), ("Training", "SFO", None, -8, -2.0, -6.5)]
+    rows += [("Test", "JFK", "BOS", 12, 10.0, 13.0)]
+    rows += [("Test", "ORD", "DEN", 5, 4.0, 6.0), ("Test", "ORD", "DEN", 5, 5.5, 5.0)]
+    scored = spark.createDataFrame(
+        rows, "sample string, Origin string, Dest string, label int, prediction_lr double, prediction_rf double"
+    )
+    for min_rows in (1, 2, 30):
+        got = {
+            (r.Model, r.Sample, r.Origin, r.Dest): (r.rows, r.RMSE, r.R_squared)
+            for r in flights.segment_accuracy(scored, ["Origin", "Dest"], min_rows=min_rows).collect()
+        }
+        want = _brute_segment_accuracy(rows, min_rows)
+        assert got.keys() == want.keys()
+        for key, (n, rmse, r2) in want.items():
+            assert got[key][0] == n
+            assert math.isclose(got[key][1], rmse, abs_tol=1e-9)
+            assert (got[key][2] is None) == (r2 is None)
+            if r2 is not None:
+                assert math.isclose(got[key][2], r2, abs_tol=1e-9)
+
+
+def test_route_report_covers_routes_with_enough_flights(spark, sf001):
+    report = flights.delay_by_route_report(spark, sf001)
+    assert report.where(F.col("rows") < flights.ROUTE_MIN_FLIGHTS).count() == 0
+    per_model = {r.Model: r.n for r in report.groupBy("Model").agg(F.sum("rows").alias("n")).collect()}
+    routes = flights.keyed_input(spark, sf001).groupBy("sample", "Origin", "Dest").count()
+    expected = routes.where(F.col("count") >= flights.ROUTE_MIN_FLIGHTS).agg(F.sum("count")).first()[0]
+    assert per_model == {"Lr": expected, "Rf": expected}
