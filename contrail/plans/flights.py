@@ -472,6 +472,15 @@ def delay_by_route_report(spark: SparkSession, data_dir: str, min_flights: int =
     return segment_accuracy(scored, ["Origin", "Dest"], min_rows=min_flights)
 
 
+def delay_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R-squared of both models per day of week and keyed sample,
+    with row counts, to show whether the weekday encoding leaves errors that
+    differ from day to day."""
+    tagged = _persisted(keyed_input(spark, data_dir))
+    scored = fit_on_training(tagged).transform(tagged)
+    return segment_accuracy(scored, ["DayofWeek"])
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input: the forest's impurity importance (summing to 1) and
     the linear weight of the scaled feature, from the keyed Training fit."""

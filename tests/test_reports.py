@@ -80,3 +80,12 @@ def test_route_report_covers_routes_with_enough_flights(spark, sf001):
     routes = flights.keyed_input(spark, sf001).groupBy("sample", "Origin", "Dest").count()
     expected = routes.where(F.col("count") >= flights.ROUTE_MIN_FLIGHTS).agg(F.sum("count")).first()[0]
     assert per_model == {"Lr": expected, "Rf": expected}
+
+
+def test_weekday_report_covers_every_row(spark, sf001):
+    report = flights.delay_by_weekday_report(spark, sf001)
+    per_model = {r.Model: r.n for r in report.groupBy("Model").agg(F.sum("rows").alias("n")).collect()}
+    total = flights.prepare_model_input(spark, sf001).count()
+    assert per_model == {"Lr": total, "Rf": total}
+    weekdays = {r.DayofWeek for r in report.select("DayofWeek").distinct().collect()}
+    assert weekdays <= set(range(1, 8))
