@@ -10,9 +10,9 @@
    with its most central member, the one whose other buckets are fullest;
    this joins large groups of copies at a cost in proportion to their size.
 4. Buckets whose members are still in several components get an exhaustive
-   comparison of the sketches of members in different components, in blocks
-   of bounded size.
-5. Every candidate is confirmed on the full sets; union-find joins the links.
+   comparison of members in different components, in blocks of bounded size:
+   first of their sketches, then of the full sets where sketches agree.
+5. Every link is confirmed on the full sets; union-find joins the links.
 
 Two documents at the threshold similarity share no band with a probability of
 5e-6; at a similarity of 0.8 it is 5e-8.
@@ -128,20 +128,52 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of members in different components whose sketches agree often enough."""
+def _candidates(members: pa.StructArray, key: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each member, later ones of other components whose sketches agree often enough.
+
+    Of the buckets that two members share, only the first in band order counts.
+    """
+    n = len(members)
+    component = members.field("component").to_numpy()
+    sketch = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(n, COMPONENTS)
+    bands = members.field("bands").flatten().to_numpy().reshape(n, BANDS)
+    band = np.argmax(bands[0] == key)
+    for i in range(n - 1):
+        others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        matches = (sketch[others] == sketch[i]).sum(axis=1)
+        near = others[matches >= LEAST_MATCHES]
+        yield i, near[~(bands[near, :band] == bands[i, :band]).any(axis=1)]
+
+
+def _members_with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for key, lo, hi, members in zip(*(batch.column(name).to_pylist() for name in ("key", "lo", "hi")), batch.column("members")):
+            ids = members.values.field("id").to_numpy()
+            near = [np.append(others, i) for i, others in _candidates(members.values, key) if len(others)]
+            rows += [(key, lo, hi, id_) for id_ in np.unique(ids[np.concatenate(near)]).tolist()] if near else []
+        columns = list(zip(*rows)) or [[]] * 4
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "lo", "hi", "id"])
+
+
+def _links_between_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Confirm candidates on their full sets; of each bucket, links that join components."""
     for batch in batches:
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for members in batch.column("members"):
-            struct = members.values
-            ids, component = (struct.field(i).to_numpy() for i in (0, 1))
-            sketch = np.frombuffer(b"".join(struct.field(2).to_pylist()), np.uint8).reshape(len(ids), COMPONENTS)
-            for i in range(len(ids) - 1):
-                others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-                near = others[(sketch[others] == sketch[i]).sum(axis=1) >= LEAST_MATCHES]
-                left.append(np.minimum(ids[i], ids[near]))
-                right.append(np.maximum(ids[i], ids[near]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], names=["a", "b"])
+        links = []
+        for key, members in zip(batch.column("key").to_pylist(), batch.column("members")):
+            members = members.values
+            ids, group = members.field("id").to_pylist(), members.field("component").to_numpy().copy()
+            sets = [frozenset(x) for x in members.field("shingles").to_pylist()]
+            for i, others in _candidates(members, key):
+                for j in others.tolist():
+                    if group[i] == group[j]:
+                        continue
+                    shared = len(sets[i] & sets[j])
+                    if 100 * shared >= SIMILARITY_PERCENT * (len(sets[i]) + len(sets[j]) - shared):
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -204,17 +236,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = (
-        placed.join(split, "key")
-        .join(leaders.select(F.col("doc_id").alias("id"), "sketch"), "id")
-        .select("key", "id", "component", "sketch", block.alias("block"),
-                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("key", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
-        .agg(F.collect_list(F.struct("id", "component", "sketch")).alias("members"))
+    described = leaders.select(F.col("doc_id").alias("id"), "sketch", "bands")
+    described = placed.join(split, "key").join(described, "id")
+
+    def gathered(rows: DataFrame, *more: str) -> DataFrame:
+        members = F.collect_list(F.struct("id", "component", "sketch", "bands", *more)).alias("members")
+        return rows.groupBy("key", "lo", "hi").agg(members)
+
+    blocks = described.withColumn("block", block).select(
+        "key", "id", "component", "sketch", "bands", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    ).withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
+    undecided = stored(
+        gathered(blocks).mapInArrow(_members_with_candidates, "key long, lo int, hi int, id long"), "undecided"
+    )
+    rest = (
+        undecided.join(described.drop("blocks"), ["key", "id"]).join(sets.withColumnRenamed("doc_id", "id"), "id")
     )
-    rest = stored(blocks.select("members").mapInArrow(_alike, "a long, b long").distinct(), "remaining-pairs")
-    if not rest.isEmpty():
-        joined = stored(connected_components(links.union(_confirmed(rest, sets))), "components")
+    more = stored(gathered(rest, "shingles").mapInArrow(_links_between_components, "a long, b long"), "more-links")
+    if not more.isEmpty():
+        joined = stored(connected_components(links.union(more)), "components")
 
     component = (
         members.select("doc_id", "first_id").distinct()
