@@ -34,34 +34,10 @@ class ForestSettings:
     max_depth: int = 12
     max_bins: int = 128
     seed: int = 235498149
-    # Upper bound on memory for node statistics per pass (more nodes per pass
-    # means fewer passes over the data). Every concurrent task may hold this
-    # much, so the bound actually used is capped by the executor heap per
-    # task slot (see ``node_memory_mb``).
-    max_memory_mb: int = 512
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
-
-
-def node_memory_mb(spark: SparkSession, requested: int) -> int:
-    """Node-statistics memory per task that the executors can afford.
-
-    A quarter of an executor's heap, shared by its concurrent tasks, and
-    never more than ``requested``. In local mode the executor is the
-    driver JVM, whose heap is read directly.
-    """
-    conf = spark.sparkContext.getConf()
-    if conf.get("spark.master", "local").startswith("local"):
-        heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-        slots = spark.sparkContext.defaultParallelism
-    else:
-        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
-        slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1"))
-    return max(16, min(requested, int(heap_mb / 4 / max(slots, 1))))
+    # Memory for node statistics per pass and concurrent task. More means fewer
+    # passes, but another grouping of nodes and so another forest for the same
+    # seed; keep it fixed where results must repeat.
+    max_memory_mb: int = 64
 
 
 def preprocessing_stages(median_relative_error: float = 0.0, scale: bool = True) -> list:
@@ -84,10 +60,8 @@ def delay_pipeline(
     forest: ForestSettings | None = ForestSettings(),
     median_relative_error: float = 0.0,
     linear: bool = True,
-    node_memory: int | None = None,
 ) -> Pipeline:
-    """Stages in order; ``forest=None`` or ``linear=False`` leaves a model out.
-    ``node_memory`` overrides the forest's node-statistics memory (MB)."""
+    """Stages in order; ``forest=None`` or ``linear=False`` leaves a model out."""
     stages = preprocessing_stages(median_relative_error)
     if linear:
         stages.append(
@@ -110,7 +84,7 @@ def delay_pipeline(
                 maxDepth=forest.max_depth,
                 maxBins=forest.max_bins,
                 seed=forest.seed,
-                maxMemoryInMB=node_memory or forest.max_memory_mb,
+                maxMemoryInMB=forest.max_memory_mb,
                 cacheNodeIds=True,
             )
         )
@@ -150,9 +124,8 @@ class DelayModel:
         return self._stage(RandomForestRegressionModel)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Score ``df``. Forest prediction walks every tree per row, so a batch
-        held in fewer partitions than there are cores is spread first."""
-        return self.pipeline_model.transform(df if df.isStreaming else spread_partitions(df))
+        """Add features and predictions to prepared rows; no row is shuffled."""
+        return self.pipeline_model.transform(df)
 
     def save(self, path: str) -> None:
         self.pipeline_model.write().overwrite().save(path)
@@ -170,15 +143,23 @@ class DelayModel:
         return spark.createDataFrame(rows, "stage string, name string, value double")
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spread a frame read in fewer partitions than the cluster has cores.
+# Prepared columns that the model reads, besides the key and sample of a row.
+INPUT_COLUMNS = [
+    LABEL, *ENCODED_CATEGORIES, "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut",
+    "xDayofYear", "yDayofYear", "xDepTime", "yDepTime",
+]
+
+
+def arranged(df: DataFrame) -> DataFrame:
+    """The same rows, dealt out and ordered by their contents alone.
 
-    Tree learning makes one pass per level over its input, so a training set
-    held in a couple of partitions leaves most cores idle. Large inputs
-    already have many partitions and are left as they are.
+    A forest draws its samples by a row's place in its partition. Rows are
+    hashed on all columns into ``spark.sql.shuffle.partitions`` partitions and
+    sorted there, so the model depends on that setting, not on how many files
+    or cores there are. It also spreads small inputs before slow scoring.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_delay_model(
@@ -188,12 +169,11 @@ def fit_delay_model(
     linear: bool = True,
 ) -> DelayModel:
     """Fit the pipeline on ``training``, read once and kept for the many passes."""
-    memory = node_memory_mb(training.sparkSession, forest.max_memory_mb) if forest is not None else None
-    spread = spread_partitions(training).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = arranged(training.select(*INPUT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return DelayModel(delay_pipeline(forest, median_relative_error, linear, memory).fit(spread))
+        return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(kept))
     finally:
-        spread.unpersist()
+        kept.unpersist()
 
 
 def features_array(col: str = "features") -> F.Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import broadcast_if_small
+from contrail.session import broadcast_if_small, materialize
 
 ROUND_PLACES = 6
 
@@ -72,9 +72,12 @@ def category_mean_window(df: DataFrame, column: str, label: str = "label", out:
 
     Same result as ``avg(label) OVER (PARTITION BY column)``, computed as an
     aggregate joined back to the rows: a hot category is pre-aggregated per
-    task instead of being gathered, whole, into one window partition.
+    task instead of being gathered, whole, into one window partition. Means
+    within the broadcast limit leave the rows where they are.
     """
     out = out or column + "Encoded"
     means = df.groupBy(F.col(column).alias("_category")).agg(F.round(F.avg(label), ROUND_PLACES).alias(out))
+    means = materialize(means)
+    means = broadcast_if_small(means, means.count())
     joined = df.join(means, on=df[column].eqNullSafe(means["_category"]), how="left")
     return joined.drop("_category")

@@ -23,6 +23,7 @@ from contrail.ml.delay_model import (
     PREDICTION_RF,
     DelayModel,
     ForestSettings,
+    arranged,
     features_array,
     fit_delay_model,
     preprocessing_stages,
@@ -233,9 +234,10 @@ def category_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _persisted(df: DataFrame) -> DataFrame:
-    """Keep a frame that several fits read; lost blocks are recomputed from
-    the (deterministic) scan."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep the columns that fits and reports read; lost blocks are recomputed
+    from the (deterministic) scan."""
+    unused = [c for c in ("TailNum", "FlightNum") if c in df.columns]
+    return arranged(df.drop(*unused)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_encoder(training: DataFrame, columns=ENCODED_CATEGORIES):
@@ -337,8 +339,7 @@ def fit_on_training(tagged: DataFrame, forest: ForestSettings | None = ForestSet
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of the least-squares model on scaled inputs."""
-    tagged = _persisted(keyed_input(spark, data_dir))
-    model = fit_on_training(tagged, forest=None)
+    model = fit_on_training(keyed_input(spark, data_dir), forest=None)
     return model.parameters(spark).where(F.col("stage") == "linear").select(
         F.col("name").alias("term"), F.col("value").alias("coefficient")
     )
@@ -346,8 +347,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fitted median, deviation and linear weight, as a long table."""
-    tagged = _persisted(keyed_input(spark, data_dir))
-    return fit_on_training(tagged, forest=None).parameters(spark)
+    return fit_on_training(keyed_input(spark, data_dir), forest=None).parameters(spark)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,10 +381,9 @@ def metric_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("sample", "r2")
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """RMSE and R-squared of both models on the three keyed samples."""
-    tagged = _persisted(keyed_input(spark, data_dir))
-    scored = fit_on_training(tagged).transform(tagged)
+    scored = scored_history(spark, data_dir, model_path)
     return model_comparison(scored, {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF})
 
 
@@ -408,8 +407,7 @@ def arrival_delay_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_job_model(spark: SparkSession, data_dir: str, keyed: bool = False) -> DelayModel:
     """The job's model, fitted on the Training sample of the flight history."""
-    tagged = _persisted(keyed_input(spark, data_dir) if keyed else random_input(spark, data_dir))
-    return fit_on_training(tagged)
+    return fit_on_training(keyed_input(spark, data_dir) if keyed else random_input(spark, data_dir))
 
 
 def train_delay_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -429,14 +427,11 @@ def train_delay_models(spark: SparkSession, data_dir: str, model_path: str | Non
     return loaded.parameters(spark).unionByName(extra)
 
 
-
-
 def segment_accuracy(
-    scored: DataFrame, by: Sequence[str], min_rows: int = 1, predictions: Mapping[str, str] | None = None
+    scored: DataFrame, by: Sequence[str], predictions: Mapping[str, str] | None = None
 ) -> DataFrame:
     """RMSE and R-squared of each model per sample and segment (``by``), with
-    the segment's row count; segments with fewer than ``min_rows`` rows in a
-    sample are left out of that sample's report.
+    the segment's row count, so that readers can tell small segments apart.
 
     One grouped aggregate over (model, sample, segment); partial aggregation
     runs before the shuffle, so a segment holding most of the rows costs one
@@ -444,47 +439,45 @@ def segment_accuracy(
     """
     predictions = predictions or {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF}
     long = unpivot_predictions(scored, predictions, ["sample", *by, LABEL])
-    report = long.groupBy("Model", F.col("sample").alias("Sample"), *by).agg(
+    return long.groupBy("Model", F.col("sample").alias("Sample"), *by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.round(rmse_expr(LABEL, "prediction"), 3).alias("RMSE"),
         F.round(r2_expr(LABEL, "prediction"), 3).alias("R_squared"),
     )
-    return report.where(F.col("rows") >= min_rows) if min_rows > 1 else report
 
 
-def delay_by_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and R-squared of both models per carrier and keyed sample, with
-    row counts, to find carriers the model serves badly."""
+def scored_history(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every keyed row with both predictions, by the saved model at
+    ``model_path`` or, without one, by a model fitted on the Training sample."""
     tagged = _persisted(keyed_input(spark, data_dir))
-    scored = fit_on_training(tagged).transform(tagged)
-    return segment_accuracy(scored, ["UniqueCarrier"])
+    model = DelayModel.load(model_path) if model_path else fit_on_training(tagged)
+    return model.transform(tagged)
 
 
-ROUTE_MIN_FLIGHTS = 30
+def delay_by_carrier_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """RMSE and R-squared of both models per carrier and keyed sample, with
+    row counts, to find carriers the model serves badly."""
+    return segment_accuracy(scored_history(spark, data_dir, model_path), ["UniqueCarrier"])
 
 
-def delay_by_route_report(spark: SparkSession, data_dir: str, min_flights: int = ROUTE_MIN_FLIGHTS) -> DataFrame:
+def delay_by_route_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """RMSE and R-squared of both models per origin-destination route and
-    keyed sample, for routes with at least ``min_flights`` flights in that
-    sample, to find routes whose delays the features miss."""
-    tagged = _persisted(keyed_input(spark, data_dir))
-    scored = fit_on_training(tagged).transform(tagged)
-    return segment_accuracy(scored, ["Origin", "Dest"], min_rows=min_flights)
+    keyed sample, with row counts, to find routes whose delays the features
+    miss."""
+    return segment_accuracy(scored_history(spark, data_dir, model_path), ["Origin", "Dest"])
 
 
-def delay_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_weekday_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """RMSE and R-squared of both models per day of week and keyed sample,
     with row counts, to show whether the weekday encoding leaves errors that
     differ from day to day."""
-    tagged = _persisted(keyed_input(spark, data_dir))
-    scored = fit_on_training(tagged).transform(tagged)
-    return segment_accuracy(scored, ["DayofWeek"])
+    return segment_accuracy(scored_history(spark, data_dir, model_path), ["DayofWeek"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input: the forest's impurity importance (summing to 1) and
     the linear weight of the scaled feature, from the keyed Training fit."""
-    model = fit_on_training(_persisted(keyed_input(spark, data_dir)))
+    model = fit_on_training(keyed_input(spark, data_dir))
     importances = model.forest.featureImportances.toArray()
     weights = model.linear.coefficients.toArray()
     rows = [(name, float(imp), float(w)) for name, imp, w in zip(FEATURE_COLUMNS, importances, weights)]

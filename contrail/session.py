@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the SparkContext or the ``spark.checkpoint.dir`` setting. Only
-    when neither is set (a local run or a test) is a fresh local folder made
-    and registered, so cluster runs always use the shared location.
+    Taken from the SparkContext or the ``spark.checkpoint.dir`` setting. When
+    neither is set, a local run gets a fresh local folder; on a cluster, whose
+    machines share no local folder, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,11 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        require_local(sc.master)
         configured = tempfile.mkdtemp(prefix="contrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def require_local(master: str) -> None:
+    """Raise unless driver and executors are one process on one machine."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -65,3 +72,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """URL-encoded paths of data files without any byte; Spark's readers skip them.
+
+    The listing is walked entry by entry, and only empty files are kept.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listing = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
+            found.append(status.getPath().toUri().toString())
+    return found

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import broadcast_if_small, empty_files, materialize
 from contrail.sources.errors import InputPathError, SchemaMismatchError
 from contrail.sources.feed_lines import STATUS_MISMATCH, STATUS_OK, header_matches
 from contrail.sources.layout import FLIGHT_SCHEMA
@@ -27,7 +28,8 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its path and header status.
+    """One row per file: its URL-encoded path and header status. Files without
+    any byte have no header and do not match.
 
     The first line of a file is the first row read from the split that
     starts at offset 0; ``monotonically_increasing_id`` follows read order
@@ -45,7 +47,10 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.col("start") == 0)
     headers = first_split.groupBy("file_path").agg(F.min_by("_ok", "_pos").alias("_ok"))
     status = F.when(F.col("_ok"), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_MISMATCH))
-    return headers.select("file_path", status.alias("status"))
+    empty = [(name, STATUS_MISMATCH) for name in empty_files(spark, path)]
+    return headers.select("file_path", status.alias("status")).union(
+        spark.createDataFrame(empty, "file_path string, status string")
+    )
 
 
 def read_flight_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -71,12 +76,13 @@ def check_flight_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_delivered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows of accepted files, per-file header status).
 
-    Rejected files are reported in the status frame and are not read. The
-    list of accepted file paths passes through the driver, as any file
-    listing does; file contents do not.
+    The folder is read once under the fixed layout, and rows of rejected
+    files are left out by the path that Spark gives for each row. File names
+    may hold any character, and no list of them passes through the driver.
     """
-    headers = file_headers(spark, path).persist()
-    accepted = [r["file_path"] for r in headers.where(F.col("status") == STATUS_OK).select("file_path").collect()]
-    if not accepted:
-        return spark.createDataFrame([], FLIGHT_SCHEMA), headers
-    return read_flight_csv(spark, accepted), headers
+    headers = materialize(file_headers(spark, path))
+    rejected = headers.where(F.col("status") == STATUS_MISMATCH).select("file_path")
+    rows = spark.read.csv(path, schema=FLIGHT_SCHEMA, header=True, enforceSchema=True, sep=",")
+    rows = rows.withColumn("file_path", F.col("_metadata.file_path"))
+    accepted = rows.join(broadcast_if_small(rejected, rejected.count()), "file_path", "left_anti")
+    return accepted.select(*FLIGHT_SCHEMA.fieldNames()), headers

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_bad_double, is_bad_int, parse_double, parse_int
+from contrail.session import broadcast_if_small, materialize
 from contrail.sources.errors import InputPathError, SchemaMismatchError
 from contrail.sources.layout import FLIGHT_LAYOUT, LAYOUT_NAMES
 
@@ -107,12 +108,12 @@ def quality_report(lines: DataFrame) -> DataFrame:
 def accepted_rows(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
     """Typed rows of files whose header matches the layout.
 
-    The per-file status is one row per file; the semi join is broadcast by
-    adaptive execution once its runtime size is known to be small, and a
-    sort-merge join (with skew splitting) otherwise.
+    The per-file statuses are counted: within the broadcast limit no line is
+    shuffled; beyond it, a sort-merge join can split large files.
     """
-    statuses = statuses if statuses is not None else validate_files(lines)
+    statuses = statuses if statuses is not None else materialize(validate_files(lines))
     ok = statuses.where(F.col("status") != STATUS_MISMATCH).select("file_name")
+    ok = broadcast_if_small(ok, ok.count())
     kept = lines.join(ok, on="file_name", how="left_semi")
     return parse_lines(kept, keep=("file_name", "line_no", "delivered_at"))
 
@@ -120,7 +121,7 @@ def accepted_rows(lines: DataFrame, statuses: DataFrame | None = None) -> DataFr
 def rejected_lines(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """All lines of files whose header fails, with the reason."""
     bad = statuses.where(F.col("status") == STATUS_MISMATCH).select("file_name", F.col("status").alias("reason"))
-    return lines.join(bad, on="file_name", how="inner")
+    return lines.join(broadcast_if_small(bad, bad.count()), on="file_name", how="inner")
 
 
 def read_file(lines: DataFrame, file_name: str) -> DataFrame:

@@ -96,7 +96,9 @@ def daily_accuracy_from_sums(spark: SparkSession, sums_path: str) -> DataFrame:
     totals = spark.read.parquet(sums_path).groupBy("day", "model").agg(
         F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sum_y").alias("sy"), F.sum("sum_y2").alias("syy")
     )
-    sst = F.col("syy").cast("double") - F.col("sy").cast("double") * F.col("sy").cast("double") / F.col("n")
+    # Exact integers: a constant delay must give exactly 0, whatever its size.
+    n, sy, syy = (F.col(c).cast("decimal(19,0)") for c in ("n", "sy", "syy"))
+    sst = (n * syy - sy * sy).cast("double") / F.col("n")
     return totals.select(
         "day",
         "model",

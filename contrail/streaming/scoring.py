@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.ml.delay_model import DelayModel
 from contrail.plans.departures import departure_features_of, score
 
-# How long a re-sent copy of a report may trail the first one.
-RESEND_WINDOW = "1 day"
+# How far a report may lie behind the newest one and still count; re-sent
+# copies are recognised over the same time.
+RESEND_WINDOW = "5 days"
 
 
 def scored_departures(departures_stream: DataFrame, model: DelayModel, resend_window: str = RESEND_WINDOW) -> DataFrame:

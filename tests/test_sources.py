@@ -92,6 +92,18 @@ def test_csv_files_errors_and_acceptance(spark):
     assert sorted(r.status for r in headers.collect()) == ["ok", "schema_mismatch"]
 
 
+def test_any_file_name_is_read_and_empty_files_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="contrail-csv-")
+    for name in ("feb 2009.csv", "100%.csv", "a+b.csv", "x[1].csv"):
+        write_csv(folder, name, [HEADER, GOOD])
+    write_csv(folder, "bad file.csv", [",".join(reversed(LAYOUT_NAMES)), GOOD])
+    open(os.path.join(folder, "nothing.csv"), "w").close()
+    rows, headers = read_delivered_csv(spark, folder)
+    assert rows.count() == 4
+    rejected = {os.path.basename(r.file_path) for r in headers.collect() if r.status != "ok"}
+    assert rejected == {"bad%20file.csv", "nothing.csv"}
+
+
 def test_csv_reader_equals_line_parser(spark):
     folder = tempfile.mkdtemp(prefix="contrail-csv-")
     lines = [HEADER, GOOD, GOOD.replace(",12,", ",1.5,"), "", ",".join(GOOD.split(",")[:10]), GOOD + ",x"]
