@@ -88,6 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         docs.withColumns({"id": F.coalesce("doc_id", F.lit(-1)), "exact": F.xxhash64("text")})
         .join(broadcast_if_small(misses, misses.count()), ["id", "exact"])
         .select("content", "text").mapInArrow(encode, "content binary, n_tokens long")
+        .groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))  # repeated rows come more than once
         .select(F.lit(version).alias("tokenizer"), "content", "n_tokens")
         .write.mode("append").parquet(cache_path)
     )
