@@ -193,11 +193,11 @@ def origin_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- model input, splits and encodings --------------------------------------------
 
-def model_input(df: DataFrame) -> DataFrame:
-    """Cleaned rows with valid clock and date, the four cyclical features and
-    the label; one row per usable input row."""
+def model_input(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned rows with valid clock and date, the four cyclical features, the
+    label and the columns named in ``keep``; one row per usable input row."""
     timed = temporal.time_features(cleaning.clean_flights(df))
-    return _keep(cleaning.designate_label(timed), MODEL_INPUT_COLUMNS)
+    return _keep(cleaning.designate_label(timed), [*MODEL_INPUT_COLUMNS, *keep])
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from contrail.plans import departures, flights
+from contrail.ml.delay_model import ForestSettings
+from contrail.plans import departures, evaluation, flights
 from contrail.sources.layout import FEATURE_COLUMNS
 
+SMALL_FOREST = ForestSettings(num_trees=3, max_depth=4)
+
 
 def test_feature_importance(spark, sf001):
     rows = flights.feature_importance(spark, sf001).collect()
@@ -17,8 +21,8 @@ def test_feature_importance(spark, sf001):
         assert math.isclose(r.linear_weight, weights[r.feature], rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_carrier_report_covers_every_row(spark, sf001):
-    report = flights.delay_by_carrier_report(spark, sf001)
+def test_carrier_report_covers_every_row(spark, sf001, small_model):
+    report = flights.delay_by_carrier_report(spark, sf001, small_model)
     per_model = {r.Model: r.n for r in report.groupBy("Model").agg(F.sum("rows").alias("n")).collect()}
     total = flights.prepare_model_input(spark, sf001).count()
     assert per_model == {"Lr": total, "Rf": total}
@@ -30,7 +34,7 @@ def test_drift_has_every_feature_per_day(spark, sf001):
     assert per_day and all(r.k == len(FEATURE_COLUMNS) for r in per_day)
 
 
-def _brute_segment_accuracy(rows, min_rows):
+def _brute_segment_accuracy(rows):
     """Per (model, sample, origin, dest): rows, RMSE and R-squared, by loops."""
     groups = {}
     for sample, origin, dest, label, lr, rf in rows:
@@ -38,8 +42,6 @@ def _brute_segment_accuracy(rows, min_rows):
             groups.setdefault((model, sample, origin, dest), []).append((label, pred))
     out = {}
     for key, pairs in groups.items():
-        if len(pairs) < min_rows:
-            continue
         n = len(pairs)
         sse = sum((y - p) ** 2 for y, p in pairs)
         mean = sum(y for y, _ in pairs) / n
@@ -58,32 +60,62 @@ def test_segment_accuracy_matches_brute_force(spark):
     scored = spark.createDataFrame(
         rows, "sample string, Origin string, Dest string, label int, prediction_lr double, prediction_rf double"
     )
-    for min_rows in (1, 2, 30):
-        got = {
-            (r.Model, r.Sample, r.Origin, r.Dest): (r.rows, r.RMSE, r.R_squared)
-            for r in flights.segment_accuracy(scored, ["Origin", "Dest"], min_rows=min_rows).collect()
-        }
-        want = _brute_segment_accuracy(rows, min_rows)
-        assert got.keys() == want.keys()
-        for key, (n, rmse, r2) in want.items():
-            assert got[key][0] == n
-            assert math.isclose(got[key][1], rmse, abs_tol=1e-9)
-            assert (got[key][2] is None) == (r2 is None)
-            if r2 is not None:
-                assert math.isclose(got[key][2], r2, abs_tol=1e-9)
-
-
-def test_route_report_covers_routes_with_enough_flights(spark, sf001):
-    report = flights.delay_by_route_report(spark, sf001)
-    assert report.where(F.col("rows") < flights.ROUTE_MIN_FLIGHTS).count() == 0
+    got = {
+        (r.Model, r.Sample, r.Origin, r.Dest): (r.rows, r.RMSE, r.R_squared)
+        for r in flights.segment_accuracy(scored, ["Origin", "Dest"]).collect()
+    }
+    want = _brute_segment_accuracy(rows)
+    assert got.keys() == want.keys()
+    for key, (n, rmse, r2) in want.items():
+        assert got[key][0] == n
+        assert math.isclose(got[key][1], rmse, abs_tol=1e-9)
+        assert (got[key][2] is None) == (r2 is None)
+        if r2 is not None:
+            assert math.isclose(got[key][2], r2, abs_tol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def small_model(spark, sf001, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("models") / "small")
+    flights.fit_on_training(flights.keyed_input(spark, sf001), forest=SMALL_FOREST).save(path)
+    return path
+
+
+def test_route_report_covers_every_row(spark, sf001, small_model):
+    report = flights.delay_by_route_report(spark, sf001, small_model)
     per_model = {r.Model: r.n for r in report.groupBy("Model").agg(F.sum("rows").alias("n")).collect()}
-    routes = flights.keyed_input(spark, sf001).groupBy("sample", "Origin", "Dest").count()
-    expected = routes.where(F.col("count") >= flights.ROUTE_MIN_FLIGHTS).agg(F.sum("count")).first()[0]
-    assert per_model == {"Lr": expected, "Rf": expected}
+    total = flights.prepare_model_input(spark, sf001).count()
+    assert per_model == {"Lr": total, "Rf": total}
 
 
-def test_weekday_report_covers_every_row(spark, sf001):
-    report = flights.delay_by_weekday_report(spark, sf001)
+def test_accuracy_reports_share_one_scored_table(spark, sf001, small_model):
+    rows = evaluation.model_accuracy_reports(spark, sf001, small_model).collect()
+    samples = {r.sample: r["count"] for r in flights.keyed_input(spark, sf001).groupBy("sample").count().collect()}
+    totals = {}
+    for r in rows:
+        totals[r.report, r.Model, r.Sample] = totals.get((r.report, r.Model, r.Sample), 0) + r.rows
+    assert totals == {(k, m, s): n for k in evaluation.REPORTS for m in ("Lr", "Rf") for s, n in samples.items()}
+    overall = {(r.Model, r.Sample, r.RMSE, r.R_squared) for r in rows if r.report == "all"}
+    assert overall == {tuple(r) for r in flights.model_report(spark, sf001, small_model).collect()}
+    carriers = {(r.Model, r.Sample, r.UniqueCarrier, r.rows, r.RMSE, r.R_squared) for r in rows if r.report == "carrier"}
+    assert carriers == {tuple(r) for r in flights.delay_by_carrier_report(spark, sf001, small_model).collect()}
+
+
+def test_backtest_trains_on_earlier_years_only(spark, sf001, tmp_path):
+    report = {(r.test_year, r.Model): r for r in evaluation.yearly_backtest(spark, sf001, SMALL_FOREST).collect()}
+    years = sorted({year for year, _ in report})
+    assert len(years) > 1 and len(report) == 2 * len(years)
+    for before, year in zip(years, years[1:]):
+        for model in ("Lr", "Rf"):
+            assert report[year, model].training_rows == report[before, model].training_rows + report[before, model].test_rows
+    earlier = flights.records(spark, sf001).filter(F.col("Year") <= str(years[0]))
+    earlier.write.parquet(str(tmp_path / "flight_records.parquet"))
+    again = evaluation.yearly_backtest(spark, str(tmp_path), SMALL_FOREST).collect()
+    assert {(r.test_year, r.Model): r for r in again} == {key: r for key, r in report.items() if key[0] == years[0]}
+
+
+def test_weekday_report_covers_every_row(spark, sf001, small_model):
+    report = flights.delay_by_weekday_report(spark, sf001, small_model)
     per_model = {r.Model: r.n for r in report.groupBy("Model").agg(F.sum("rows").alias("n")).collect()}
     total = flights.prepare_model_input(spark, sf001).count()
     assert per_model == {"Lr": total, "Rf": total}
