@@ -29,13 +29,17 @@ def remove_boilerplate_lines(docs: DataFrame, min_sites: int = 3, site: str = "s
 
     A null text stays null, with 0 lines. A null site counts as one site.
     Every row is kept, even if no line of it remains. Repeated rows are
-    treated alike. Rows without a ``doc_id`` count for sites but keep their
-    lines. Input columns named ``n_lines`` or ``n_removed`` are replaced.
+    treated alike; rows that share a ``doc_id`` but not the text each lose
+    their own lines only. Rows without a ``doc_id`` count for sites but keep
+    their lines. Input columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     lines = stored(
-        docs.select("doc_id", F.xxhash64(site).alias("site"), F.posexplode(_lines(F.col("text"))).alias("place", "line"))
-        .select("doc_id", "site", "place", F.trim(F.regexp_replace("line", r"^[\x09-\x0D ]+|[\x09-\x0D ]+$", "")).alias("line"))
-        .filter("line <> ''").select("doc_id", "site", "place", F.xxhash64("line").alias("line")),
+        docs.select(
+            "doc_id", F.xxhash64("text").alias("_text_hash"), F.xxhash64(site).alias("site"),
+            F.posexplode(_lines(F.col("text"))).alias("place", "line"),
+        )
+        .select("doc_id", "_text_hash", "site", "place", F.trim(F.regexp_replace("line", r"^[\x09-\x0D ]+|[\x09-\x0D ]+$", "")).alias("line"))
+        .filter("line <> ''").select("doc_id", "_text_hash", "site", "place", F.xxhash64("line").alias("line")),
         "lines",
     )
     spread = stored(
@@ -58,17 +62,18 @@ def remove_boilerplate_lines(docs: DataFrame, min_sites: int = 3, site: str = "s
     removed = stored(
         lines.join(broadcast_if_small(boilerplate, boilerplate.count()), "line")
         .filter(F.struct("doc_id", "place") != F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set("place").alias("_removed")),
+        .groupBy("doc_id", "_text_hash").agg(F.collect_set("place").alias("_removed")),
         "removed-lines",
     )
+    n_removed = removed.agg(F.coalesce(F.sum(F.size("_removed")), F.lit(0))).first()[0]
     kept = F.filter(_lines(F.col("text")), lambda line, place: ~F.array_contains("_removed", place))
     return (
-        docs.drop("n_lines", "n_removed")
-        .join(broadcast_if_small(removed, removed.count()), "doc_id", "left")
+        docs.drop("n_lines", "n_removed").withColumn("_text_hash", F.xxhash64("text"))
+        .join(broadcast_if_small(removed, n_removed), ["doc_id", "_text_hash"], "left")
         .withColumns({
             "n_lines": F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
             "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
         })
-        .drop("_removed")
+        .drop("_removed", "_text_hash")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contrail.llm.tables import stored
 
 CAPACITIES = (512, 1024, 2048, 4096)
-PIECES_PER_GROUP = 100_000
+PIECES_PER_GROUP = 5_000
 # Length at which attention costs as much as the rest of the model.
 ATTENTION_LENGTH = 16_384
 
@@ -91,7 +91,7 @@ def pack_sequences(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -
         ]
 
     return (
-        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
         .groupBy("group")
         .applyInPandas(pack, "doc_id long, start long, length long, sequence long, offset long, capacity int")
     )

@@ -124,6 +124,12 @@ def test_boilerplate_stays_once(spark):
     assert got[None].text == "shared  line\nmore" and got[22].n_removed == 1
 
 
+def test_boilerplate_of_repeated_keys_goes_from_its_own_text(spark):
+    rows = [(i, f"own {i}\nshared line", f"site{i}") for i in range(5)] + [(4, "first words\nsecond words", "site4")]
+    got = remove_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in got if r.doc_id == 4) == ["first words\nsecond words", "own 4"]
+
+
 def test_token_counts_match_the_library_and_fill_the_cache(spark, docs, corpus, empty):
     from tokenizers import Tokenizer
 
