@@ -1,7 +1,9 @@
 """Near-duplicate documents by SuperMinHash signatures.
 
 1. A document's set holds its distinct shingles of five words. Documents with
-   equal sets form a class, and only the class's smallest id goes on.
+   equal sets form a class, and only the class's first document goes on.
+   Classes are numbered in the order of their first documents' ids, so texts
+   that share an id stay apart.
 2. SuperMinHash: each element gives every signature component a rank from a
    permutation of its own plus a random fraction, and a component keeps the
    least value. Ranks are dealt level by level, so a document is finished as
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.tables import stored
+from contrail.llm.tables import stored, with_position
 from contrail.llm.text_arrays import Words, chunks, mix, split_words
 from contrail.session import broadcast_if_small
 
@@ -112,11 +114,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = np.arange(n + 1, dtype=np.int32) * COMPONENTS
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums[0]), pa.array(sums[1]),
+                *(batch.column(name) for name in ("row", "doc_id", "text_hash")), pa.array(counts, pa.int64()), pa.array(sums[0]), pa.array(sums[1]),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[filled].reshape(-1).view(np.int64))),
                 pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(width), pa.py_buffer(sketch.tobytes())]),
             ],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+            names=["row", "doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "sketch"],
         )
 
 
@@ -125,7 +127,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, ids = shingle_sets(split_words(batch.column("text")))
         bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
         sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), sets], names=["id", "shingles"])
 
 
 def _candidates(members: pa.StructArray, key: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -187,35 +189,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+    """``doc_id, text_hash, n_shingles, component_id, kept`` for each row of ``docs``.
 
     Documents are linked when their sets of five-word shingles (lower-cased
     A-Z; the whole sequence if there are fewer words) have a Jaccard
     similarity of 0.75 or more. ``component_id`` is the smallest ``doc_id``
     that links lead to, and ``kept`` marks that document. Texts that are null
     or have no words are linked with nothing and kept. Repeated rows each get
-    the same result. Rows without a ``doc_id`` are linked with nothing, have
-    no ``component_id`` and are kept. Other columns are ignored.
+    the same result. Different texts with the same ``doc_id`` are documents of
+    their own, told apart by ``text_hash``; if both are in a group whose
+    smallest id is theirs, only one of them is kept. Rows without a ``doc_id``
+    are linked with nothing, have no ``component_id`` and are kept. Other
+    columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     signed = stored(
-        docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"),
+        docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+            _sign,
+            "row long, doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary",
+        ),
         "signatures",
     )
     equal = ["set_a", "set_b", "n_shingles"]
-    classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
-    members = stored(signed.join(classes, equal).select("doc_id", "first_id", "bands", "sketch"), "classes")
-    leaders = members.filter("doc_id = first_id")
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    firsts = signed.filter(linkable).groupBy(*equal).agg(F.min(F.struct("doc_id", "text_hash", "row")).alias("first"))
+    classes = stored(with_position(firsts, F.col("first")).withColumnRenamed("position", "id"), "classes")
+    members = stored(
+        signed.filter(linkable).join(classes, equal)
+        .select("id", "doc_id", "text_hash", "n_shingles", (F.col("row") == F.col("first.row")).alias("leads"), "bands", "sketch"),
+        "members",
+    )
+    leaders = members.filter("leads")
 
-    keyed = leaders.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
+    keyed = leaders.select("id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
     buckets = stored(keyed.join(shared.filter("lo < hi").select("key", "n"), "key"), "buckets")
-    wanted = stored(buckets.select(F.col("id").alias("doc_id")).distinct(), "compared")
+    wanted = stored(
+        leaders.select("id", "doc_id", "text_hash").join(buckets.select("id").distinct(), "id", "left_semi"), "compared"
+    )
+    compared = wanted.count()
     sets = stored(
-        docs.join(broadcast_if_small(wanted, wanted.count()), "doc_id", "left_semi")
-        .mapInArrow(_sets, "doc_id long, shingles array<long>"),
+        docs.join(broadcast_if_small(wanted, compared), ["doc_id", "text_hash"]).select("id", "text")
+        .mapInArrow(_sets, "id long, shingles array<long>"),
         "shingle-sets",
     )
+    if sets.count() > compared:
+        sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
 
     fullness = buckets.groupBy("id").agg(F.sum(F.round(1000 * F.log2("n")).cast("long")).alias("fullness"))
     central = buckets.join(fullness, "id").groupBy("key").agg(F.max(F.struct("fullness", "id"))["id"].alias("centre"))
@@ -236,7 +255,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    described = leaders.select(F.col("doc_id").alias("id"), "sketch", "bands")
+    described = leaders.select("id", "sketch", "bands")
     described = placed.join(split, "key").join(described, "id")
 
     def gathered(rows: DataFrame, *more: str) -> DataFrame:
@@ -249,19 +268,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     undecided = stored(
         gathered(blocks).mapInArrow(_members_with_candidates, "key long, lo int, hi int, id long"), "undecided"
     )
-    rest = (
-        undecided.join(described.drop("blocks"), ["key", "id"]).join(sets.withColumnRenamed("doc_id", "id"), "id")
-    )
+    rest = undecided.join(described.drop("blocks"), ["key", "id"]).join(sets, "id")
     more = stored(gathered(rest, "shingles").mapInArrow(_links_between_components, "a long, b long"), "more-links")
     if not more.isEmpty():
         joined = stored(connected_components(links.union(more)), "components")
 
-    component = (
-        members.select("doc_id", "first_id").distinct()
-        .join(joined, F.col("first_id") == F.col("node"), "left")
-        .select("doc_id", F.coalesce("component", "first_id").alias("component_id"))
+    tops = stored(
+        joined.select(F.col("component").alias("id")).distinct().join(classes, "id")
+        .select(F.col("id").alias("component"), F.struct("first.doc_id", "first.text_hash").alias("top")),
+        "component-tops",
     )
-    return signed.select("doc_id", "n_shingles").join(component, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+    linked = joined.join(broadcast_if_small(tops, tops.count()), "component").select(F.col("node").alias("id"), "top")
+    first = F.coalesce("top", F.struct("first.doc_id", "first.text_hash"))
+    decided = classes.join(linked, "id", "left").select("id", first.alias("top"))
+    return members.join(decided, "id").select(
+        "doc_id", "text_hash", "n_shingles", F.col("top.doc_id").alias("component_id"),
+        (F.struct("doc_id", "text_hash") == F.col("top")).alias("kept"),
+    ).union(
+        signed.filter(~linkable).select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
     )

@@ -49,7 +49,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

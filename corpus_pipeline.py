@@ -38,9 +38,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row, of the document with the smallest id, of each group of near duplicates."""
+    keys = ["doc_id", "text_hash"]
+    decided = stored(near_duplicates(docs), "near-duplicates")
+    dropped = decided.filter("not kept").select(*keys).distinct()
+    repeated = stored(
+        decided.filter("kept and n_shingles > 0 and doc_id is not null").groupBy(*keys).count().filter("count > 1").select(*keys),
+        "repeated-rows",
+    )
+    rows = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash"))
+    single = rows.join(dropped.union(repeated), keys, "left_anti").select(*COLUMNS)
+    if repeated.isEmpty():
+        return single
+    return single.union(rows.join(repeated, keys, "left_semi").dropDuplicates(keys).select(*COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
