@@ -46,22 +46,23 @@ def source_targets(
     )
 
 
-def repetitions(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies`` for ``docs(doc_id, source, size)``.
+def repetitions(docs: DataFrame, targets: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs(doc_id, source, size)`` with ``source_size, target, copies``.
 
     A source's repetition rate is its target over its size. Each document is
     taken floor(rate) times, and once more if a uniform number hashed from
-    its ``doc_id`` and a seed is under the rate's fraction. Of ``SEEDS``
+    its ``key`` and a seed is under the rate's fraction. Of ``SEEDS``
     seeds, each source uses the one whose extra copies come nearest to what
-    the target still lacks. A source without words has rate 0. Rows with the
-    same ``doc_id`` get the same number of copies.
+    the target still lacks. A source without words has rate 0. Rows of a
+    source with the same ``key`` get the same number of copies. Further
+    columns of ``docs`` are passed on.
     """
     def with_rates(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         named = lookup.withColumnRenamed("source", "_source")
         return rows.join(named, rows["source"].eqNullSafe(named["_source"]), "left").drop("_source")
 
     def draw(seed) -> F.Column:
-        return F.pmod(F.xxhash64(seed, F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        return F.pmod(F.xxhash64(seed, F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
     sources = targets.count()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -78,5 +79,5 @@ def repetitions(docs: DataFrame, targets: DataFrame) -> DataFrame:
     chosen = rates.join(seeds, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
     copies = F.col("_whole") + (draw(F.col("_seed")) < F.col("_part")).cast("long")
     return with_rates(docs, broadcast_if_small(chosen, sources)).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
+        *docs.columns, "source_size", "target", copies.alias("copies")
     )

@@ -54,13 +54,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    copies = repetitions(sized, source_targets(sized)).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (
-        docs.select(*COLUMNS).join(copies.filter("copies > 0"), "doc_id")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*COLUMNS)
+    """Repeat or drop documents so that sources reach their target weights.
+
+    Rows without an id are drawn by their text.
+    """
+    sized = docs.select(
+        *COLUMNS, word_count(F.col("text")).alias("size"), F.coalesce("doc_id", F.xxhash64("text")).alias("key")
     )
+    copies = repetitions(sized, source_targets(sized), "key").filter("copies > 0")
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,14 @@ def rows_of(spark, texts):
     return spark.createDataFrame([(i, text, "en", "a", len(text or "")) for i, text in texts], DOCS)
 
 
+def test_mix_keeps_rows_without_an_id(spark):
+    docs = rows_of(spark, [(None if i % 2 else i, words(f"w{i}x")) for i in range(40)])
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert len(mixed) == 40
+    # One source at a rate of 1.5: some rows without an id are taken twice, others once.
+    assert {mixed[words(f"w{i}x")] for i in range(1, 40, 2)} == {1, 2}
+
+
 def test_near_duplicates_keep_unique_texts_of_shared_ids_and_one_row_of_each_group(spark):
     copied, own, repeated = words("copied"), words("own"), words("repeated")
     texts = [(1, copied), (5, copied), (5, own), (7, repeated), (7, repeated), (8, repeated + " end"), (9, None), (9, None), (None, "x y")]
