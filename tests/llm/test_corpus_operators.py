@@ -170,6 +170,20 @@ def test_packing_places_every_unit_once(spark, empty):
     assert pack_sequences(empty.select("doc_id", F.col("n_chars").alias("length"))).count() == 0
 
 
+def test_packing_opens_the_capacity_that_remaining_lengths_fill_best():
+    capacities = (512, 1024, 2048, 4096)
+    placed = best_fit([300] * 9, capacities)
+    assert Counter(b for b, *_ in placed) == {0: 3, 1: 3, 2: 3} and {c for *_, c in placed} == {1024}
+    # The third bin opens for 1300 + 1000 + 800, but the last two fit better beside the long ones.
+    placed = best_fit([3000, 3000, 1300, 1000, 800], capacities)
+    assert [c for *_, c in placed] == [4096, 4096, 2048, 4096, 4096]
+
+
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    items = spark.createDataFrame([(None, 5), (2**60 + 1, 7)], "doc_id long, length long")
+    assert {(r.doc_id, r.length) for r in pack_sequences(items).collect()} == {(None, 5), (2**60 + 1, 7)}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, (rng.normal(size=8) * rng.uniform(0.1, 3)).tolist()) for i in range(400)]
