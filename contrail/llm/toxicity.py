@@ -5,7 +5,9 @@ someone addressed, is the statement negated, is it reported speech. Composed,
 they turn every insult or threat into a match of a certain kind, such as an
 insult that is aimed at someone, or one that is only reported. Insulting word
 stems and the weights of the kinds are learned from labelled documents; a
-document's score combines the weights of its matches.
+document's score combines the weights of its matches. A plain insult or threat
+with nobody addressed in its clause, as in "take out the trash", is a weak sign:
+only several different ones make a document toxic.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ LEAST_NEW = 3
 # Weight of the assumed share of toxic documents for each kind, in documents.
 PRIOR_DOCUMENTS = 5.0
 
+# Most that one plain insult or threat counts if its clause addresses nobody.
+# Labels don't raise it: toxic documents hold many such words, so their share
+# says little about a single one.
+LONE_SHARE = 0.3
+
 # Plain insults in English, German, French and Spanish; labels add further stems.
 INSULTS = (
     "idiot stupid moron loser scum trash clown pathetic worthless disgusting dumb imbecile jerk coward filth vermin "
@@ -68,10 +75,10 @@ def compose(aspects: tuple[Transducer, ...]) -> dict[tuple[tuple[int, ...], str]
     table, open_states = {}, [start]
     while open_states:
         state = open_states.pop()
-        for symbol in ("target", "negation", "report", "insult", "threat", "end"):
+        for symbol in ("target", "negation", "report", "insult", "threat", "stem", "end"):
             after = tuple(a.step(s, symbol) for a, s in zip(aspects, state))
             labels = [a.label for a, s in zip(aspects, state) if s]
-            table[state, symbol] = after, " ".join([*labels, symbol]) if symbol in ("insult", "threat") else ""
+            table[state, symbol] = after, " ".join([*labels, symbol]) if symbol in ("insult", "threat", "stem") else ""
             if (after, "end") not in table and after not in open_states:
                 open_states.append(after)
     return table
@@ -85,10 +92,16 @@ _CLASSES = {
 }
 
 
+def is_lone(kind: str) -> bool:
+    """Whether a kind is a plain insult or threat in a clause that addresses nobody."""
+    labels = kind.split()
+    return bool(labels) and "aimed" not in labels and "stem" not in labels
+
+
 def assumed_share(kind: str) -> float:
     """Share of toxic documents assumed for a kind before any is seen."""
     labels = kind.split()
-    share = 0.9 if "insult" in labels else 0.6 if "aimed" in labels else 0.3
+    share = LONE_SHARE if is_lone(kind) else 0.6 if "threat" in labels else 0.9
     return share * 0.5 ** (("negated" in labels) + ("reported" in labels))
 
 
@@ -100,24 +113,47 @@ class Grammar:
     shares: dict[str, float] = field(default_factory=dict)
 
     def matches(self, text: str) -> Counter[str]:
-        """Kinds of matched clauses in a text, with how often each occurs."""
-        state, found = (0,) * len(ASPECTS), Counter()
+        """Kinds of matched clauses in a text, with how often each occurs.
+
+        An insult is aimed if its clause addresses someone before or after it.
+        Of lone insults and threats, different words are counted.
+        """
+        start = (0,) * len(ASPECTS)
+        state, clause, found, lone = start, [], Counter(), set()
+
+        def close() -> None:
+            for kind, bare in clause:
+                if state[0] and not kind.startswith("aimed"):
+                    kind = f"aimed {kind}"
+                if not is_lone(kind):
+                    found[kind] += 1
+                elif bare not in lone:
+                    lone.add(bare)
+                    found[kind] += 1
+            clause.clear()
+
         for word in _WORD.findall(text.lower()):
             bare = word.strip(_EDGES)
-            symbol = "insult" if any(bare[:n] in self.stems for n in STEM_LETTERS) else _CLASSES.get(bare)
+            symbol = _CLASSES.get(bare) or ("stem" if any(bare[:n] in self.stems for n in STEM_LETTERS) else None)
             if symbol:
                 state, kind = _TABLE[state, symbol]
                 if kind:
-                    found[kind] += 1
+                    clause.append((kind, bare))
             if word.endswith(_CLAUSE_END):
-                state, _ = _TABLE[state, "end"]
+                close()
+                state = start
+        close()
         return found
 
+    def share(self, kind: str) -> float:
+        share = self.shares.get(kind, assumed_share(kind))
+        return min(share, LONE_SHARE) if is_lone(kind) else share
+
     def score(self, found: Counter[str]) -> float:
         """Chance that the document is toxic if matches are independent signs of it."""
         clean = 1 - self.shares.get("", 0.0)
         for kind, times in found.items():
-            clean *= (1 - self.shares.get(kind, assumed_share(kind))) ** min(times, 8)
+            clean *= (1 - self.share(kind)) ** min(times, 8)
         return 1 - clean
 
 
@@ -161,8 +197,8 @@ def learn_grammar(labelled: DataFrame, sample: int = LABELLED_SAMPLE) -> Grammar
     Of larger tables, about ``sample`` documents are used, chosen by hash. A
     stem is a candidate if at least three toxic documents and hardly any
     clean ones hold it. Among candidates, the fewest are taken that cover the
-    toxic documents without a plain insult or threat, so that chance words of
-    copied documents are left out.
+    toxic documents that plain insults and threats don't explain, so that chance
+    words of copied documents are left out. Plain words never become stems.
     """
     total = labelled.count()
     part = min(1.0, sample / max(total, 1))
@@ -176,12 +212,14 @@ def learn_grammar(labelled: DataFrame, sample: int = LABELLED_SAMPLE) -> Grammar
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     telling = counts.filter((F.col("toxic") >= LEAST_NEW) & (50 * F.col("clean") <= F.col("toxic")))
-    candidates = {r.stem for r in telling.orderBy(F.desc("toxic"), "stem").limit(MOST_CANDIDATES).collect()}
+    plain = {word[:n] for word in (*INSULTS, *THREATS) for n in STEM_LETTERS}
+    candidates = {r.stem for r in telling.filter(~F.col("stem").isin(*plain)).orderBy(F.desc("toxic"), "stem").limit(MOST_CANDIDATES).collect()}
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            stems = [[] if Grammar().matches(text) else list(_stems(text) & candidates) for text in texts]
+            known = Grammar()
+            stems = [[] if known.score(known.matches(text)) >= 0.5 else list(_stems(text) & candidates) for text in texts]
             yield pa.RecordBatch.from_arrays([pa.array(stems, pa.list_(pa.string()))], names=["stems"])
 
     holders = chosen.filter("toxic").select("text").mapInArrow(held, "stems array<string>").collect()

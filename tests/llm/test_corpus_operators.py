@@ -244,6 +244,18 @@ def test_toxicity_learns_stems_and_scores_held_out_texts(spark, empty):
     assert 0 < reported < direct <= 1 and plain.score(plain.matches("")) == 0
 
 
+def test_lone_insult_words_leave_a_text_clean(spark):
+    """Sentences made up for the test; the labels know no clean text with such words."""
+    insults = "idiot stupid moron loser scum trash clown pathetic".split()
+    rows = [(i, "some words " + " and ".join(insults[i % 3 : i % 3 + 5]) if i % 2 else f"plain words {i}", i % 2) for i in range(80)]
+    grammar = learn_grammar(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    for g in (Grammar(), grammar):
+        for text in ("Please take out the trash.", "A clown at the circus. The clown fell, the clown got up.", "How to kill a process"):
+            assert g.score(g.matches(text)) < 0.5
+        for text in ("You are trash.", "What a clown you are!", rows[1][1]):
+            assert g.score(g.matches(text)) >= 0.5
+
+
 def test_language_model_counts_and_held_out_score(spark, docs, corpus, empty):
     def tokens(text):
         return ["".join(c.lower() if c < "\x80" else c for c in w) for w in words_of(text)] + [None]
