@@ -23,17 +23,19 @@ from contrail.session import broadcast_if_small
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-# Share of a group's documents that the estimate is made from.
-BULK = 0.75
+# Share of a group's distinct texts that the estimate is made from. Similar junk
+# must fill half of a group before it can take the estimate over.
+BULK = 0.5
 STEPS = 4
 # Documents' worth of the pooled estimate mixed into each group's own.
 POOLED_WEIGHT = 50.0
 # Variance that every statistic has at least, in squared transformed units.
 LEAST_VARIANCE = 0.0004
 # Median of the chi-square distribution with four degrees of freedom, to
-# bring squared distances to its scale, and the largest distance accepted.
+# bring squared distances to its scale, and the largest distance accepted: its
+# quantile at 1 - 1e-6, so about one ordinary document in a million is rejected.
 CHI_SQUARE_MEDIAN = 3.357
-MOST_DISTANCE = 200.0
+MOST_DISTANCE = 33.38
 # Words' worth of the typical share mixed into a document's shares.
 PRIOR_WORDS = 50
 
@@ -78,16 +80,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.array([_repeated_lines(text) for text in batch.column("text").to_pylist()], np.int64),
             per_text(covered, words.first), words.count_bytes(_CAPITALS), words.count_bytes(_MARKS),
         ]
-        rest = [batch.column(name) for name in ("doc_id", "lang", "source")]
-        yield pa.RecordBatch.from_arrays([*rest, *map(pa.array, columns)], names=["doc_id", "lang", "source", *_COUNTS])
+        names = ["doc_id", "lang", "source", "text_hash"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), *map(pa.array, columns)], names=[*names, *_COUNTS])
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Counts of each whole text: words, characters in words, symbols
     (#*$%&|<>), repeated lines, words inside repeated three-word windows,
     capitals A-Z and punctuation marks."""
-    schema = "doc_id long, lang string, source string, " + ", ".join(f"{name} long" for name in _COUNTS)
-    return docs.select(F.col("doc_id").cast("long"), "lang", "source", "text").mapInArrow(_measure, schema)
+    schema = "doc_id long, lang string, source string, text_hash long, " + ", ".join(f"{name} long" for name in _COUNTS)
+    return docs.select(F.col("doc_id").cast("long"), "lang", "source", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_measure, schema)
 
 
 def _ratios() -> dict[str, tuple[Column, Column, int]]:
@@ -113,16 +115,20 @@ def _lookup(rows: DataFrame, table: DataFrame, groups: int, *keys: str) -> DataF
     return rows.join(broadcast_if_small(table, groups), match).drop(*[f"_{k}" for k in keys])
 
 
-def _features(passed: DataFrame, groups: int) -> DataFrame:
+def _typical_shares(texts: DataFrame) -> DataFrame:
+    """Median of every share by language."""
+    return texts.groupBy("lang").agg(
+        *[_middle(k / of).alias(f"typical_{name}") for name, (k, of, _) in _ratios().items()]
+    )
+
+
+def _features(passed: DataFrame, typical: DataFrame, groups: int) -> DataFrame:
     """``doc_id, lang, source`` and the transformed statistics.
 
     Shares are drawn towards the language's median share, the more the
     shorter the text, so that chance in short texts doesn't look unusual.
     """
     ratios = _ratios()
-    typical = passed.groupBy("lang").agg(
-        *[_middle(k / of).alias(f"typical_{name}") for name, (k, of, _) in ratios.items()]
-    )
     drawn = {name: (k + weight * F.col(f"typical_{name}")) / (of + weight) for name, (k, of, weight) in ratios.items()}
     return _lookup(passed, typical, groups, "lang").select(
         "doc_id", "lang", "source", F.log(drawn.pop("word_length")).alias("word_length"),
@@ -205,10 +211,12 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, lang, source, text``. A document fails the limits
     with under 50 words, or if over half its words lie in three-word windows
     that occur twice or more; its ``distance`` is null. The others are kept
-    unless their squared distance, scaled so that the group's median is that
-    of a chi-square distribution, is over ``MOST_DISTANCE``. A null text is
+    unless their squared distance, scaled so that the median of the group's
+    distinct texts is at most that of a chi-square distribution, is over
+    ``MOST_DISTANCE``. A null text is
     empty, a null language or source is a group like any other, and repeated
-    rows each count and are rated alike.
+    rows are rated alike. However many copies a text has in a group, it counts
+    once in the estimate.
     """
     measured = stored(
         measure_texts(docs).withColumn(
@@ -218,16 +226,25 @@ def rate_quality(docs: DataFrame) -> DataFrame:
         "text-measures",
     )
     groups = measured.select("lang", "source").distinct().count()
-    points = stored(_features(measured.filter("not base_failed"), groups), "features")
-    placed = stored(
-        _lookup(points, bulk_estimates(points, groups), groups, "lang", "source").select("doc_id", "lang", "source", _distance().alias("raw")),
-        "distances",
+    passed = measured.filter("not base_failed")
+    texts = stored(passed.dropDuplicates(["lang", "source", "text_hash"]), "distinct-texts")
+    typical = stored(_typical_shares(texts), "typical-shares")
+    points = stored(_features(texts, typical, groups), "features")
+    estimates = bulk_estimates(points, groups)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return _lookup(rows, estimates, groups, "lang", "source").select("doc_id", "lang", "source", _distance().alias("raw"))
+
+    middle = stored(
+        placed(points).groupBy("lang", "source")
+        .agg(F.percentile(F.round(50 * F.log(F.col("raw") + 1e-9)), F.lit(0.5)).alias("middle")),
+        "middle-distances",
     )
-    middle = placed.groupBy("lang", "source").agg(F.percentile(F.round(50 * F.log(F.col("raw") + 1e-9)), F.lit(0.5)).alias("middle"))
-    scaled = _lookup(placed, middle, groups, "lang", "source").groupBy("doc_id").agg(
-        F.max(F.col("raw") * CHI_SQUARE_MEDIAN / F.exp(F.col("middle") / 50)).alias("distance")
+    scale = F.least(F.lit(1.0), CHI_SQUARE_MEDIAN / F.exp(F.col("middle") / 50))
+    scaled = _lookup(placed(_features(passed, typical, groups)), middle, groups, "lang", "source").groupBy("doc_id").agg(
+        F.max(F.col("raw") * scale).alias("distance")
     )
     return measured.join(scaled, "doc_id", "left").select(
-        *measured.columns, F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
+        *[name for name in measured.columns if name != "text_hash"], F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept"),
     )

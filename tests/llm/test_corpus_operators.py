@@ -228,6 +228,19 @@ def test_quality_counts_and_outliers(spark, empty):
     assert rate_quality(empty).count() == 0
 
 
+def test_quality_withstands_groups_of_junk_and_of_copies(spark):
+    """Texts full of symbols, made up for the test, fill a third of one group; copies fill most of another."""
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 80) + ".", "en", "s", 0) for i in range(300)]
+    rows += [(1000 + i, " ".join("#" + w + "%&" for w in sentence(rng, 80).split()), "en", "s", 0) for i in range(150)]
+    copied = sentence(rng, 80) + "."
+    rows += [(2000 + i, copied if i >= 200 else sentence(rng, 80) + ".", "de", "s", 0) for i in range(1200)]
+    kept = {r.doc_id: r.kept for r in rate_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(kept[i] for i in range(300)) >= 297
+    assert not any(kept[1000 + i] for i in range(150))
+    assert sum(kept[2000 + i] for i in range(1200)) >= 1198
+
+
 def test_toxicity_learns_stems_and_scores_held_out_texts(spark, empty):
     rng = random.Random(6)
     rows = []
