@@ -38,6 +38,11 @@ class ForestSettings:
     # passes, but another grouping of nodes and so another forest for the same
     # seed; keep it fixed where results must repeat.
     max_memory_mb: int = 64
+    # Training rows are dealt into this many partitions, or into more of at most
+    # ``partition_rows``. Every pass sends each partition's node statistics over
+    # the network, so many small partitions cost more than they save.
+    partitions: int = 8
+    partition_rows: int = 1_000_000
 
 
 def preprocessing_stages(median_relative_error: float = 0.0, scale: bool = True) -> list:
@@ -150,18 +155,25 @@ INPUT_COLUMNS = [
 ]
 
 
-def arranged(df: DataFrame) -> DataFrame:
-    """The same rows, dealt out and ordered by their contents alone.
+def arranged(df: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, dealt into ``partitions`` and ordered by their contents alone.
 
-    A forest draws its samples by a row's place in its partition. Rows are
-    hashed on all columns into ``spark.sql.shuffle.partitions`` partitions and
-    sorted there, so the model depends on that setting, not on how many files
-    or cores there are. It also spreads small inputs before slow scoring.
+    A forest draws its samples by a row's place in its partition. Arranged rows
+    give the same model from any number of files and cores.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows for slow work on each of them, such as scoring by a forest.
+
+    A table read in fewer tasks than there are cores is small and is dealt out
+    over them. A larger one is left where it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_delay_model(
     training: DataFrame,
     forest: ForestSettings | None = ForestSettings(),
@@ -169,7 +181,10 @@ def fit_delay_model(
     linear: bool = True,
 ) -> DelayModel:
     """Fit the pipeline on ``training``, read once and kept for the many passes."""
-    kept = arranged(training.select(*INPUT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = training.select(*INPUT_COLUMNS)
+    if forest is not None:
+        kept = arranged(kept, max(forest.partitions, -(-kept.count() // forest.partition_rows)))
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(kept))
     finally:

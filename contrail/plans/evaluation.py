@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.ml.delay_model import INPUT_COLUMNS, PREDICTION_LR, PREDICTION_RF, ForestSettings, arranged, fit_delay_model
+from contrail.ml.delay_model import INPUT_COLUMNS, PREDICTION_LR, PREDICTION_RF, ForestSettings, fit_delay_model, spread
 from contrail.plans.flights import model_input, records, scored_history, segment_accuracy, train_job_model
 from contrail.session import scratch_path, written
 from contrail.sources.layout import LABEL
@@ -57,7 +57,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, forest: ForestSettings =
     for tested, count in rows.groupBy("test_year").count().orderBy("test_year").collect():
         if known:
             model = fit_delay_model(rows.filter(F.col("test_year") < tested), forest=forest)
-            scored = model.transform(arranged(rows.filter(F.col("test_year") == tested)))
+            scored = model.transform(spread(rows.filter(F.col("test_year") == tested)))
             accuracy = segment_accuracy(scored.withColumn("sample", F.col("test_year")), [])
             report = report.union(accuracy.select(
                 F.col("Sample").alias("test_year"), "Model", F.lit(known).cast("long"), "rows", "RMSE", "R_squared"

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +22,10 @@ from contrail.ml.delay_model import (
     PREDICTION_RF,
     DelayModel,
     ForestSettings,
-    arranged,
     features_array,
     fit_delay_model,
     preprocessing_stages,
+    spread,
 )
 from contrail.ml.median_imputer import MedianImputer
 from contrail.ml.target_encoder import TargetEncoder
@@ -34,7 +33,7 @@ from contrail.operators import cleaning, temporal
 from contrail.operators.encoding import category_label_means, category_mean_window as mean_window
 from contrail.operators.metrics import model_comparison, r2_expr, regression_metrics, rmse_expr, unpivot_predictions
 from contrail.operators.splitting import sample_of, split_keyed as tag_keyed, split_random as tag_random
-from contrail.session import read_table, scratch_path
+from contrail.session import read_table, scratch_path, written
 from contrail.sources.layout import (
     ALL_CATEGORIES,
     ENCODED_CATEGORIES,
@@ -233,13 +232,6 @@ def category_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """Keep the columns that fits and reports read; lost blocks are recomputed
-    from the (deterministic) scan."""
-    unused = [c for c in ("TailNum", "FlightNum") if c in df.columns]
-    return arranged(df.drop(*unused)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_encoder(training: DataFrame, columns=ENCODED_CATEGORIES):
     return TargetEncoder(inputCols=list(columns), labelCol=LABEL).fit(training)
 
@@ -258,7 +250,7 @@ def target_encoding_fit_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_input(spark: SparkSession, data_dir: str):
     """(tagged input, fitted encoder, encoded rows of all samples)."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     encoder = fit_encoder(sample_of(tagged, "Training"))
     return tagged, encoder, encoder.transform(tagged)
 
@@ -321,14 +313,14 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven gap-filled model inputs of every row, as an array."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     model = fit_preprocessing(sample_of(tagged, "Training"), scale=False)
     return model.transform(tagged).select("record_id", "sample", "label", features_array("features").alias("features"))
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven inputs divided by their training standard deviations."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     model = fit_preprocessing(sample_of(tagged, "Training"))
     return model.transform(tagged).select("record_id", "sample", features_array("scaledFeatures").alias("scaled"))
 
@@ -352,20 +344,20 @@ def fitted_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions for every row of every sample."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     model = fit_on_training(tagged, linear=False)
-    return model.transform(tagged).select("record_id", "sample", "label", PREDICTION_RF)
+    return model.transform(spread(tagged)).select("record_id", "sample", "label", PREDICTION_RF)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and forest predictions for every row of every sample."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     model = fit_on_training(tagged)
-    return model.transform(tagged).select("record_id", "sample", "label", PREDICTION_LR, PREDICTION_RF)
+    return model.transform(spread(tagged)).select("record_id", "sample", "label", PREDICTION_LR, PREDICTION_RF)
 
 
 def _linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     return fit_on_training(tagged, forest=None).transform(tagged)
 
 
@@ -394,8 +386,13 @@ def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_job_report(tagged: DataFrame, forest: ForestSettings | None = ForestSettings()) -> DataFrame:
-    """Fit on the Training sample of ``tagged`` and report both models on all samples."""
-    tagged = _persisted(tagged)
+    """Fit on the Training sample of ``tagged`` and report both models on all samples.
+
+    The rows are written to a table first, so that fit and report see the same
+    samples even where these were drawn at random.
+    """
+    unused = [c for c in ("TailNum", "FlightNum") if c in tagged.columns]
+    tagged = written(spread(tagged.drop(*unused)), "tagged-flights")
     model = fit_on_training(tagged, forest=forest)
     return model_comparison(model.transform(tagged), {"Lr": PREDICTION_LR, "Rf": PREDICTION_RF})
 
@@ -449,9 +446,9 @@ def segment_accuracy(
 def scored_history(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every keyed row with both predictions, by the saved model at
     ``model_path`` or, without one, by a model fitted on the Training sample."""
-    tagged = _persisted(keyed_input(spark, data_dir))
+    tagged = keyed_input(spark, data_dir)
     model = DelayModel.load(model_path) if model_path else fit_on_training(tagged)
-    return model.transform(tagged)
+    return model.transform(spread(tagged))
 
 
 def delay_by_carrier_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
