@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.ml.median_imputer import MedianImputer, MedianImputerModel
 from contrail.ml.target_encoder import TargetEncoder, TargetEncoderModel
-from contrail.sources.layout import ENCODED_CATEGORIES, FEATURE_COLUMNS, IMPUTED_COLUMNS, LABEL
+from contrail.sources.layout import ENCODED_CATEGORIES, FEATURE_COLUMNS, LABEL
 
 PREDICTION_LR = "prediction_lr"
 PREDICTION_RF = "prediction_rf"
@@ -45,16 +45,64 @@ class ForestSettings:
     partition_rows: int = 1_000_000
 
 
-def preprocessing_stages(median_relative_error: float = 0.0, scale: bool = True) -> list:
+@dataclass(frozen=True)
+class FeatureSet:
+    """Model inputs in vector order, and the categories that they encode.
+
+    Inputs named ``<column>Imputed`` are columns whose gaps get the training
+    median; ``<category>Encoded`` is a category's mean label.
+    """
+
+    columns: tuple[str, ...] = tuple(FEATURE_COLUMNS)
+    categories: tuple[str, ...] = tuple(ENCODED_CATEGORIES)
+
+    @property
+    def imputed(self) -> list[str]:
+        return [c.removesuffix("Imputed") for c in self.columns if c.endswith("Imputed")]
+
+    @property
+    def inputs(self) -> list[str]:
+        """Prepared columns that a fit reads."""
+        encoded = {f"{c}Encoded" for c in self.categories}
+        plain = [c.removesuffix("Imputed") for c in self.columns]
+        return [LABEL, *self.categories, *(c for c in plain if c not in encoded)]
+
+
+def encoded_inputs(*categories: str) -> tuple[str, ...]:
+    return tuple(f"{c}EncodedImputed" for c in categories)
+
+
+BASE_FEATURES = FeatureSet()
+# The base, with scheduled times, carrier, flight number and aircraft.
+EXTENDED_FEATURES = FeatureSet(
+    columns=(
+        *FEATURE_COLUMNS, "xCRSDepTime", "yCRSDepTime", "xCRSArrTime", "yCRSArrTime",
+        *encoded_inputs("UniqueCarrier", "FlightNum", "TailNum"),
+    ),
+    categories=(*ENCODED_CATEGORIES, "UniqueCarrier", "FlightNum", "TailNum"),
+)
+# What the schedule tells before the day of departure.
+SCHEDULE_FEATURES = FeatureSet(
+    columns=(
+        "CRSElapsedTime", "Distance", "xDayofYear", "yDayofYear", "xCRSDepTime", "yCRSDepTime",
+        *encoded_inputs(*ENCODED_CATEGORIES, "UniqueCarrier"),
+    ),
+    categories=(*ENCODED_CATEGORIES, "UniqueCarrier"),
+)
+
+
+def preprocessing_stages(
+    median_relative_error: float = 0.0, scale: bool = True, features: FeatureSet = BASE_FEATURES
+) -> list:
     """Encoder, imputer, assembler and (optionally) scaler."""
     stages = [
-        TargetEncoder(inputCols=list(ENCODED_CATEGORIES), labelCol=LABEL),
+        TargetEncoder(inputCols=list(features.categories), labelCol=LABEL),
         MedianImputer(
-            inputCols=list(IMPUTED_COLUMNS),
-            outputCols=[c + "Imputed" for c in IMPUTED_COLUMNS],
+            inputCols=features.imputed,
+            outputCols=[c + "Imputed" for c in features.imputed],
             relativeError=median_relative_error,
         ),
-        VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
+        VectorAssembler(inputCols=list(features.columns), outputCol="features"),
     ]
     if scale:
         stages.append(StandardScaler(inputCol="features", outputCol="scaledFeatures", withStd=True, withMean=False))
@@ -65,9 +113,10 @@ def delay_pipeline(
     forest: ForestSettings | None = ForestSettings(),
     median_relative_error: float = 0.0,
     linear: bool = True,
+    features: FeatureSet = BASE_FEATURES,
 ) -> Pipeline:
     """Stages in order; ``forest=None`` or ``linear=False`` leaves a model out."""
-    stages = preprocessing_stages(median_relative_error)
+    stages = preprocessing_stages(median_relative_error, features=features)
     if linear:
         stages.append(
             LinearRegression(
@@ -132,6 +181,11 @@ class DelayModel:
         """Add features and predictions to prepared rows; no row is shuffled."""
         return self.pipeline_model.transform(df)
 
+    def only(self, prediction: str) -> "DelayModel":
+        """The same pipeline with the one model that gives ``prediction``."""
+        unused = {PREDICTION_LR: RandomForestRegressionModel, PREDICTION_RF: LinearRegressionModel}[prediction]
+        return DelayModel(PipelineModel([s for s in self.pipeline_model.stages if not isinstance(s, unused)]))
+
     def save(self, path: str) -> None:
         self.pipeline_model.write().overwrite().save(path)
 
@@ -141,18 +195,16 @@ class DelayModel:
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """Every fitted number except the trees: (stage, name, value)."""
+        names = self._stage(VectorAssembler).getInputCols()
         rows = [("median", c, float(v)) for c, v in self.imputer.getMedians().items()]
-        rows += [("deviation", n, float(v)) for n, v in zip(FEATURE_COLUMNS, self.scaler.std.toArray())]
+        rows += [("deviation", n, float(v)) for n, v in zip(names, self.scaler.std.toArray())]
         rows.append(("linear", "intercept", float(self.linear.intercept)))
-        rows += [("linear", n, float(v)) for n, v in zip(FEATURE_COLUMNS, self.linear.coefficients.toArray())]
+        rows += [("linear", n, float(v)) for n, v in zip(names, self.linear.coefficients.toArray())]
         return spark.createDataFrame(rows, "stage string, name string, value double")
 
 
 # Prepared columns that the model reads, besides the key and sample of a row.
-INPUT_COLUMNS = [
-    LABEL, *ENCODED_CATEGORIES, "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut",
-    "xDayofYear", "yDayofYear", "xDepTime", "yDepTime",
-]
+INPUT_COLUMNS = BASE_FEATURES.inputs
 
 
 def arranged(df: DataFrame, partitions: int) -> DataFrame:
@@ -179,14 +231,15 @@ def fit_delay_model(
     forest: ForestSettings | None = ForestSettings(),
     median_relative_error: float = 0.0,
     linear: bool = True,
+    features: FeatureSet = BASE_FEATURES,
 ) -> DelayModel:
     """Fit the pipeline on ``training``, read once and kept for the many passes."""
-    kept = training.select(*INPUT_COLUMNS)
+    kept = training.select(*features.inputs)
     if forest is not None:
         kept = arranged(kept, max(forest.partitions, -(-kept.count() // forest.partition_rows)))
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return DelayModel(delay_pipeline(forest, median_relative_error, linear).fit(kept))
+        return DelayModel(delay_pipeline(forest, median_relative_error, linear, features).fit(kept))
     finally:
         kept.unpersist()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import broadcast_if_small, materialize
@@ -67,6 +67,38 @@ def apply_encodings(
     return out
 
 
+def out_of_fold_encodings(
+    df: DataFrame, columns: Sequence[str], fold: str, label: str = "label", suffix: str = "Encoded"
+) -> DataFrame:
+    """Encode each row by the mean label of its category in the other folds.
+
+    So no label, of the row itself or of its fold, enters the row's encoding. It
+    is null where the other folds lack the category. One aggregate sums all
+    columns per category and fold; a fold's own sums are then taken off the
+    category's. The result has one row per category and fold, and is broadcast
+    within the row limit.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    )
+    long = df.select(pairs.alias("p"), F.col(fold).alias("_fold"), F.col(label).alias("_label"))
+    own = long.where("p.value is not null").groupBy("p.column", "p.value", "_fold").agg(
+        F.sum("_label").alias("total"), F.count("_label").alias("n")
+    )
+    category = Window.partitionBy("column", "value")
+    n = F.sum("n").over(category) - F.col("n")
+    mean = F.when(n > 0, (F.sum("total").over(category) - F.col("total")) / n)
+    means = materialize(own.select("column", "value", "_fold", F.round(mean, ROUND_PLACES).alias("encoded")))
+    rows = means.count()
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for c in columns:
+        mapping = means.where(F.col("column") == F.lit(c)).select(
+            F.col("value").try_cast(types[c]).alias(c), F.col("_fold").alias(fold), F.col("encoded").alias(c + suffix)
+        )
+        df = df.join(broadcast_if_small(mapping, rows), on=[c, fold], how="left")
+    return df
+
+
 def category_mean_window(df: DataFrame, column: str, label: str = "label", out: str | None = None) -> DataFrame:
     """Attach to every row the mean label of its category, rounded.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import calendar
 from contrail.functions.cyclical import MINUTE_PERIOD
+from contrail.functions.hashing import keyed_bucket
 from contrail.ml.delay_model import (
     PREDICTION_LR,
     PREDICTION_RF,
@@ -30,7 +31,7 @@ from contrail.ml.delay_model import (
 from contrail.ml.median_imputer import MedianImputer
 from contrail.ml.target_encoder import TargetEncoder
 from contrail.operators import cleaning, temporal
-from contrail.operators.encoding import category_label_means, category_mean_window as mean_window
+from contrail.operators.encoding import category_label_means, category_mean_window as mean_window, out_of_fold_encodings
 from contrail.operators.metrics import model_comparison, r2_expr, regression_metrics, rmse_expr, unpivot_predictions
 from contrail.operators.splitting import sample_of, split_keyed as tag_keyed, split_random as tag_random
 from contrail.session import read_table, scratch_path, written
@@ -44,6 +45,7 @@ from contrail.sources.layout import (
 )
 
 RECORDS = "flight_records"
+ENCODING_FOLDS = 5
 
 MODEL_INPUT_COLUMNS: list[str] = [
     "record_id", "DayofWeek", "UniqueCarrier", "FlightNum", "TailNum", "CRSElapsedTime",
@@ -261,6 +263,22 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*ENCODED_COLUMNS)
 
 
+def out_of_fold_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded rows in which no Training row's own label enters its encodings.
+
+    Training rows are dealt into five folds by their key, so copies of a record
+    share one, and are encoded from the other four. Test and Validation rows have
+    no fold and are encoded from all Training rows.
+    """
+    tagged = keyed_input(spark, data_dir)
+    training = sample_of(tagged, "Training").withColumn("fold", keyed_bucket("record_id") % ENCODING_FOLDS)
+    held_out = tagged.where("sample != 'Training'").withColumn("fold", F.lit(None).cast("int"))
+    columns = [*ENCODED_COLUMNS[:2], "fold", *ENCODED_COLUMNS[2:]]
+    return out_of_fold_encodings(training, ENCODED_CATEGORIES, "fold").select(*columns).union(
+        fit_encoder(training).transform(held_out).select(*columns)
+    )
+
+
 def target_encoding_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded rows with unseen categories filled by the training median of
     each encoded column."""
