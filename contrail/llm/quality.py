@@ -109,10 +109,10 @@ def _middle(column: Column, share: float = 0.5) -> Column:
 
 
 def _lookup(rows: DataFrame, table: DataFrame, groups: int, *keys: str) -> DataFrame:
-    """Join a table with one row for each of ``groups`` groups; null keys match each other."""
+    """Join a table with one row for each of ``groups`` groups; null keys match each other, and no row is lost."""
     table = table.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in table.columns if c not in keys])
     match = [rows[k].eqNullSafe(table[f"_{k}"]) for k in keys]
-    return rows.join(broadcast_if_small(table, groups), match).drop(*[f"_{k}" for k in keys])
+    return rows.join(broadcast_if_small(table, groups), match, "left").drop(*[f"_{k}" for k in keys])
 
 
 def _typical_shares(texts: DataFrame) -> DataFrame:
@@ -122,16 +122,16 @@ def _typical_shares(texts: DataFrame) -> DataFrame:
     )
 
 
-def _features(passed: DataFrame, typical: DataFrame, groups: int) -> DataFrame:
-    """``doc_id, lang, source`` and the transformed statistics.
+def _features(texts: DataFrame, typical: DataFrame, groups: int, *kept: str) -> DataFrame:
+    """The columns ``kept`` and the transformed statistics.
 
     Shares are drawn towards the language's median share, the more the
     shorter the text, so that chance in short texts doesn't look unusual.
     """
     ratios = _ratios()
     drawn = {name: (k + weight * F.col(f"typical_{name}")) / (of + weight) for name, (k, of, weight) in ratios.items()}
-    return _lookup(passed, typical, groups, "lang").select(
-        "doc_id", "lang", "source", F.log(drawn.pop("word_length")).alias("word_length"),
+    return _lookup(texts, typical, groups, "lang").select(
+        *kept, F.log(drawn.pop("word_length")).alias("word_length"),
         *[F.sqrt(share).alias(name) for name, share in drawn.items()],
     )
 
@@ -229,11 +229,11 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     passed = measured.filter("not base_failed")
     texts = stored(passed.dropDuplicates(["lang", "source", "text_hash"]), "distinct-texts")
     typical = stored(_typical_shares(texts), "typical-shares")
-    points = stored(_features(texts, typical, groups), "features")
+    points = stored(_features(texts, typical, groups, "lang", "source"), "features")
     estimates = bulk_estimates(points, groups)
 
     def placed(rows: DataFrame) -> DataFrame:
-        return _lookup(rows, estimates, groups, "lang", "source").select("doc_id", "lang", "source", _distance().alias("raw"))
+        return _lookup(rows, estimates, groups, "lang", "source").withColumn("raw", _distance())
 
     middle = stored(
         placed(points).groupBy("lang", "source")
@@ -241,10 +241,9 @@ def rate_quality(docs: DataFrame) -> DataFrame:
         "middle-distances",
     )
     scale = F.least(F.lit(1.0), CHI_SQUARE_MEDIAN / F.exp(F.col("middle") / 50))
-    scaled = _lookup(placed(_features(passed, typical, groups)), middle, groups, "lang", "source").groupBy("doc_id").agg(
-        F.max(F.col("raw") * scale).alias("distance")
-    )
-    return measured.join(scaled, "doc_id", "left").select(
-        *[name for name in measured.columns if name != "text_hash"], F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
-        (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept"),
+    names = [name for name in measured.columns if name != "text_hash"]
+    # A row's own counts and group decide, so rows that share an id or lack one are told apart.
+    rows = _lookup(placed(_features(measured, typical, groups, *names)), middle, groups, "lang", "source")
+    return rows.withColumn("distance", F.when(~F.col("base_failed"), F.col("raw") * scale)).select(
+        *names, "distance", (~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))).alias("kept")
     )

@@ -241,6 +241,19 @@ def test_quality_withstands_groups_of_junk_and_of_copies(spark):
     assert sum(kept[2000 + i] for i in range(1200)) >= 1198
 
 
+def test_quality_tells_rows_with_shared_and_missing_ids_apart(spark):
+    """The texts full of symbols are made up for the test."""
+    rng = random.Random(9)
+    junk = [" ".join("#" + w + "%&" for w in sentence(rng, 80).split()) for _ in range(2)]
+    rows = [(i, sentence(rng, 80) + ".", "en", "s", 0) for i in range(300)]
+    rows += [(7, junk[0], "en", "s", 0), (None, junk[1], "en", "s", 0), (None, rows[3][1], "en", "s", 0), rows[5]]
+    found = rate_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows)
+    assert sorted(r.kept for r in found if r.doc_id == 7) == [False, True]
+    assert sorted(r.kept for r in found if r.doc_id is None) == [False, True]
+    assert [r.kept for r in found if r.doc_id == 5] == [True, True]
+
+
 def test_toxicity_learns_stems_and_scores_held_out_texts(spark, empty):
     rng = random.Random(6)
     rows = []
