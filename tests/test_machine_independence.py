@@ -60,3 +60,17 @@ def test_clusters_need_a_shared_folder():
     for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             require_local(master)
+
+
+def test_scoring_leaves_rows_where_they_were_read(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="contrail-spread-")
+    fit_delay_model(keyed_input(spark, small_dir).where("sample = 'Training'"), SMALL).save(f"{folder}/model")
+    spark.read.parquet(f"{small_dir}/departures.parquet").repartition(16).write.parquet(f"{folder}/departures.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        scored = departures.score(DelayModel.load(f"{folder}/model"), departures.departure_features(spark, folder))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and all("BroadcastExchange" in line for line in exchanges)
