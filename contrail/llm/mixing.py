@@ -55,8 +55,10 @@ def repetitions(docs: DataFrame, targets: DataFrame, key: str = "doc_id") -> Dat
     seeds, each source uses the one whose extra copies come nearest to what
     the target still lacks. A source without words has rate 0. Rows of a
     source with the same ``key`` get the same number of copies. Further
-    columns of ``docs`` are passed on.
+    columns of ``docs`` are passed on, but for those named like the added ones.
     """
+    docs = docs.drop("source_size", "target", "copies")
+
     def with_rates(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         named = lookup.withColumnRenamed("source", "_source")
         return rows.join(named, rows["source"].eqNullSafe(named["_source"]), "left").drop("_source")

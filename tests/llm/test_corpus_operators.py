@@ -215,6 +215,14 @@ def test_mix_meets_targets(spark):
     assert repetitions(sized.limit(0), source_targets(sized.limit(0))).count() == 0
 
 
+def test_mixing_replaces_columns_named_like_its_own(spark):
+    rows = [(i, "a", 10, i, "x", 5) for i in range(40)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, target long, copies string, source_size long")
+    mixed = repetitions(sized, source_targets(sized))
+    assert mixed.columns == ["doc_id", "source", "size", "source_size", "target", "copies"]
+    assert {(r.source_size, r.target) for r in mixed.collect()} == {(400, 600.0)}
+
+
 def test_quality_counts_and_outliers(spark, empty):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 80) + ".", "en", f"s{i % 2}", 0) for i in range(300)]
