@@ -9,15 +9,11 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.ml.forest import ForestModel, ForestRegressor
 from contrail.ml.median_imputer import MedianImputer, MedianImputerModel
 from contrail.ml.target_encoder import TargetEncoder, TargetEncoderModel
 from contrail.sources.layout import ENCODED_CATEGORIES, FEATURE_COLUMNS, LABEL
@@ -34,15 +30,11 @@ class ForestSettings:
     max_depth: int = 12
     max_bins: int = 128
     seed: int = 235498149
-    # Memory for node statistics per pass and concurrent task. More means fewer
-    # passes, but another grouping of nodes and so another forest for the same
-    # seed; keep it fixed where results must repeat.
-    max_memory_mb: int = 64
     # Training rows are dealt into this many partitions, or into more of at most
-    # ``partition_rows``. Every pass sends each partition's node statistics over
-    # the network, so many small partitions cost more than they save.
-    partitions: int = 8
-    partition_rows: int = 1_000_000
+    # ``partition_rows``. Every level sends each partition's sums over the network,
+    # so many small partitions cost more than they save.
+    partitions: int = 12
+    partition_rows: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -130,7 +122,7 @@ def delay_pipeline(
         )
     if forest is not None:
         stages.append(
-            RandomForestRegressor(
+            ForestRegressor(
                 featuresCol="scaledFeatures",
                 labelCol=LABEL,
                 predictionCol=PREDICTION_RF,
@@ -138,8 +130,6 @@ def delay_pipeline(
                 maxDepth=forest.max_depth,
                 maxBins=forest.max_bins,
                 seed=forest.seed,
-                maxMemoryInMB=forest.max_memory_mb,
-                cacheNodeIds=True,
             )
         )
     return Pipeline(stages=stages)
@@ -174,8 +164,8 @@ class DelayModel:
         return self._stage(LinearRegressionModel)
 
     @property
-    def forest(self) -> RandomForestRegressionModel | None:
-        return self._stage(RandomForestRegressionModel)
+    def forest(self) -> ForestModel | None:
+        return self._stage(ForestModel)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add features and predictions to prepared rows; no row is shuffled."""
@@ -183,7 +173,7 @@ class DelayModel:
 
     def only(self, prediction: str) -> "DelayModel":
         """The same pipeline with the one model that gives ``prediction``."""
-        unused = {PREDICTION_LR: RandomForestRegressionModel, PREDICTION_RF: LinearRegressionModel}[prediction]
+        unused = {PREDICTION_LR: ForestModel, PREDICTION_RF: LinearRegressionModel}[prediction]
         return DelayModel(PipelineModel([s for s in self.pipeline_model.stages if not isinstance(s, unused)]))
 
     def save(self, path: str) -> None:
