@@ -32,6 +32,11 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """The rows dealt out by month, each month in eight parts by key."""
+    return rows.withColumn("part", F.pmod(F.xxhash64(KEY), F.lit(8))).repartition("stored_month", "part")
+
+
 @dataclass
 class RecordHistory:
     """The history in folder ``path`` of records with the columns ``schema``, among them
@@ -80,9 +85,14 @@ class RecordHistory:
         Deliveries are applied in the order of their numbers.
         """
         names = self.schema.names
+        if not self._files():
+            return self._start(delivered, delivery)
         new = delivered.select(*names).dropDuplicates([KEY]).withColumn("stored_month", month_of())
         current = self.current()
-        old = current.select(F.struct(*names, "from_delivery", "stored_month").alias("old"))
+        # Only keys are compared with all months; whole records are read from those that hold delivered ones.
+        met = current.select(KEY, "stored_month").join(delivered.select(KEY), KEY, "left_semi").select("stored_month").distinct()
+        near = current.filter(F.col("stored_month").isin([row["stored_month"] for row in met.collect()]))
+        old = near.select(F.struct(*names, "from_delivery", "stored_month").alias("old"))
         differs = any_of([~F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in names])
         changes = new.join(old, F.col(KEY) == F.col(f"old.{KEY}"), "left").filter(F.col("old").isNull() | differs)
         changes = written(changes, "changed-records")
@@ -93,20 +103,34 @@ class RecordHistory:
         touched = changes.select(F.explode(F.array_distinct(F.array("stored_month", F.coalesce("old.stored_month", "stored_month")))).alias("stored_month"))
         months = [row["stored_month"] for row in touched.distinct().collect()]
         batch = uuid.uuid4().hex
-
         kept = current.filter(F.col("stored_month").isin(months)).join(changes.select(KEY), KEY, "left_anti")
         rows = kept.select(*names, "from_delivery", "stored_month").union(
             changes.select(*names, F.lit(delivery).alias("from_delivery"), "stored_month")
         )
-        rows.withColumn("batch", F.lit(batch)).repartition("stored_month", F.pmod(F.xxhash64(KEY), F.lit(8))).write.mode("append").partitionBy(
-            "batch", "stored_month"
-        ).parquet(f"{self.path}/records")
+        self._store(by_month(rows), batch)
         changes.filter("old is not null").select(
             *[F.col(f"old.{name}").alias(name) for name in names], "old.from_delivery", F.lit(delivery).alias("to_delivery"), F.lit(batch).alias("batch")
         ).write.mode("append").partitionBy("batch").parquet(f"{self.path}/replaced")
+        self._list(delivery, months, batch)
+        return changed
+
+    def _start(self, delivered: DataFrame, delivery: int) -> int:
+        """Store the first delivery. Its records are dealt out once, to their months, and written once."""
+        batch = uuid.uuid4().hex
+        rows = by_month(delivered.select(*self.schema.names, F.lit(delivery).alias("from_delivery"), month_of().alias("stored_month")))
+        self._store(rows.dropDuplicates(["stored_month", "part", KEY]), batch)
+        stored = self._stored("records", "from_delivery int, batch string, stored_month string").filter(F.col("batch") == batch)
+        months = {row["stored_month"]: row["count"] for row in stored.groupBy("stored_month").count().collect()}
+        if months:
+            self._list(delivery, list(months), batch)
+        return sum(months.values())
+
+    def _store(self, rows: DataFrame, batch: str) -> None:
+        rows.drop("part").withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", "stored_month").parquet(f"{self.path}/records")
+
+    def _list(self, delivery: int, months: list[str], batch: str) -> None:
         log = self.spark.createDataFrame([(delivery, month, batch) for month in months], "delivery int, stored_month string, batch string")
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-        return changed
 
     def versions(self) -> DataFrame:
         """All versions of all records; ``to_delivery`` is null for the current ones."""

@@ -117,6 +117,13 @@ def test_corrected_records_keep_their_history(spark, tmp_path):
     assert [v for v in versions() if v[0] == 1] == [(1, 1, 3, 5, "11"), (1, 3, 4, 6, "11"), (1, 4, 0, 5, "11")]
 
 
+def test_first_delivery_is_written_once_and_deals_whole_records_once(spark, tmp_path, monkeypatch):
+    history = RecordHistory(spark, str(tmp_path / "history"), spark.createDataFrame([], RECORD).schema)
+    monkeypatch.setattr("contrail.plans.corrections.written", None)
+    assert history.apply(spark.createDataFrame([(i // 2, "2008", str(i // 2 % 12 + 1), 5, 1.0) for i in range(100)], RECORD), 1) == 50
+    assert history.current().count() == history.versions().count() == 50
+
+
 def test_unfinished_delivery_leaves_the_history_as_it_was(spark, tmp_path):
     history = RecordHistory(spark, str(tmp_path / "history"), spark.createDataFrame([], RECORD).schema)
     history.apply(spark.createDataFrame([(1, "2008", "1", 5, 1.0)], RECORD), 1)
