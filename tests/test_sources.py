@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.session import empty_files
 from contrail.sources import InputPathError, SchemaMismatchError
 from contrail.sources import feed_lines as fl
 from contrail.sources.csv_files import check_flight_csv, read_delivered_csv
@@ -104,6 +106,20 @@ def test_any_file_name_is_read_and_empty_files_are_reported(spark):
     assert rejected == {"bad%20file.csv", "nothing.csv"}
 
 
+def test_empty_files_are_found_quickly_among_many(spark):
+    folder = tempfile.mkdtemp(prefix="contrail-csv-")
+    for month in range(20):
+        os.makedirs(os.path.join(folder, "2009", str(month)))
+        for day in range(100):
+            write_csv(os.path.join(folder, "2009", str(month)), f"{day}.csv", [HEADER])
+    for name in ("nothing here.csv", "_SUCCESS", "2009/7/nothing.csv"):
+        open(os.path.join(folder, name), "w").close()
+    start = time.monotonic()
+    found = empty_files(spark, folder)
+    assert time.monotonic() - start < 10
+    assert sorted(name.split(folder)[1] for name in found) == ["/2009/7/nothing.csv", "/nothing%20here.csv"]
+
+
 def test_csv_reader_equals_line_parser(spark):
     folder = tempfile.mkdtemp(prefix="contrail-csv-")
     lines = [HEADER, GOOD, GOOD.replace(",12,", ",1.5,"), "", ",".join(GOOD.split(",")[:10]), GOOD + ",x"]
