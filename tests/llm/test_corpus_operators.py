@@ -10,13 +10,16 @@ import random
 import tempfile
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
+from contrail.llm.attention import SelfAttention
 from contrail.llm.boilerplate_lines import remove_boilerplate_lines
-from contrail.llm.language_model import score_texts
+from contrail.llm.language_model import count_words_and_spans, score_texts, train
 from contrail.llm.mixing import repetitions, source_targets
 from contrail.llm.near_duplicates import near_duplicates
 from contrail.llm.packing import best_fit, pack_sequences
@@ -311,3 +314,17 @@ def test_language_model_counts_and_held_out_score(spark, docs, corpus, empty):
     unseen = [r for r in got if held(r.doc_id)]
     assert sum(r.score for r in unseen) > sum(6 * math.log10(1 / 32_000) * r.n_tokens for r in unseen)
     assert score_texts(empty, empty, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).count() == 0
+
+
+def test_attention_is_fitted_on_every_text(spark):
+    """Each text has a word of its own, so a text that is left out leaves this word's weights as they were."""
+    pieces = Path(TOKENIZERS, "piece_bpe_32k.model").read_bytes()
+    encoder = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+    words = [encoder.id_to_piece(i)[1:] for i in range(encoder.get_piece_size())]
+    own = {w: ids[0] for w in words if w.isascii() and w.isalpha() and w.islower() and len(ids := encoder.encode(w)) == 1}
+    texts = spark.createDataFrame([(i, f"{word} {word}") for i, word in enumerate(own)], "doc_id long, text string")
+    assert texts.count() > 8_000
+    counts = count_words_and_spans(texts, pieces).filter("kind = 1").select("key", "n")
+    fitted = train(texts, counts, pieces).attention
+    changed = (fitted.weights["piece"] != SelfAttention(fitted.overall, counted=2).weights["piece"]).any(axis=1)
+    assert changed[list(own.values())].all()
