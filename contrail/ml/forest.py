@@ -39,8 +39,9 @@ from pyspark.sql import functions as F
 
 # Rows whose quantiles are taken together, before those of all rows are merged.
 SUMMARY_ROWS = 500_000
-# Rows that walk down a tree together; their places fit a core's cache.
-WALKED_ROWS = 16_384
+# Rows that walk down a tree and are added up together; all that is kept of them
+# meanwhile fits a core's cache.
+WALKED_ROWS = 32_768
 # Nodes whose sums are sent together, and bytes of sums in one task.
 SENT_NODES = 64
 SUMMED_BYTES = 256 << 20
@@ -54,17 +55,23 @@ _TIMES_DRAWN = np.searchsorted(
 ).astype(np.uint8)
 
 
-def walk(bins: np.ndarray, rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each of ``rows`` reaches after ``levels`` levels; ``bins`` has a row per input."""
-    flat, start = bins.ravel(), feature.astype(np.int64) * bins.shape[1]
+def walk(flat: np.ndarray, rows: np.ndarray, start: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each of ``rows`` reaches after ``levels`` levels.
+
+    ``flat`` holds the bins of one input after the other; those of a node's input begin at ``start``.
+    """
     node = np.zeros(len(rows), np.int64)
-    for at in range(0, len(rows), WALKED_ROWS):
-        some, now = rows[at : at + WALKED_ROWS], node[at : at + WALKED_ROWS]
-        for _ in range(levels):
-            right = flat.take(start.take(now) + some) > threshold.take(now)
-            now *= 2
-            now += 1
-            now += right
+    cell, value, limit, right = (np.empty(len(rows), kind) for kind in (np.int64, np.uint8, np.uint8, bool))
+    for _ in range(levels):
+        # All places exist, so "clip" changes none; it spares a check of each.
+        start.take(node, out=cell, mode="clip")
+        cell += rows
+        flat.take(cell, out=value, mode="clip")
+        threshold.take(node, out=limit, mode="clip")
+        np.greater(value, limit, out=right)
+        node += node
+        node += 1
+        node += right
     return node
 
 
@@ -158,10 +165,51 @@ class Growth:
         self._draw_inputs()
 
 
+def tree_sums(flat: np.ndarray, label: np.ndarray, largest: float, times: np.ndarray, growth: Growth, tree: int, bins: int) -> np.ndarray:
+    """Number and sum of labels of the rows drawn ``times`` by open node, chosen input and bin.
+
+    Whole labels are added up together with the number of rows, as ``unit * number + sum``.
+    That is exact in double precision and gives back both, in half the additions.
+    ``largest`` is the greatest size of a label if all are whole, else infinite.
+    """
+    nodes, chosen, first = growth.open[tree], growth.chosen[tree], (1 << growth.level) - 1
+    drawn = int(times.sum(dtype=np.int64))
+    unit = 2.0 ** np.ceil(np.log2(2 * drawn * largest + 2))
+    joint = unit * (drawn + 1) < 2.0**53
+    sums = np.zeros((2, chosen.shape[1], len(nodes) * bins))
+    number = np.full(1 << growth.level, -1)
+    number[nodes] = np.arange(len(nodes))
+    walked, starts = growth.feature[tree].astype(np.int64) * len(label), np.ascontiguousarray(chosen.T) * len(label)
+    for at in range(0, len(label), WALKED_ROWS):
+        rows = at + np.flatnonzero(times[at : at + WALKED_ROWS] != 0)
+        node = number.take(walk(flat, rows, walked, growth.threshold[tree], growth.level) - first)
+        if len(nodes) < len(number):
+            rows, node = rows[node >= 0], node[node >= 0]
+        weight, labels = times.take(rows).astype(np.float64), label.take(rows)
+        added = [(sums[1], weight * (labels + unit))] if joint else [(sums[0], weight), (sums[1], weight * labels)]
+        base, cell, value = node * bins, np.empty(len(rows), np.int64), np.empty(len(rows), np.uint8)
+        for i, start in enumerate(starts):
+            start.take(node, out=cell, mode="clip")
+            cell += rows
+            flat.take(cell, out=value, mode="clip")
+            np.add(base, value, out=cell)
+            for total, part in added:
+                np.add.at(total[i], cell, part)
+    if joint:
+        np.rint(sums[1] / unit, out=sums[0])
+        sums[1] -= unit * sums[0]
+        sums = sums.astype(np.result_type(np.int8, *map(np.min_scalar_type, (int(sums.min()), int(sums.max())))))
+    elif growth.level >= SINGLE_PRECISION_LEVEL:
+        sums = sums.astype(np.float32)
+    return np.ascontiguousarray(sums.reshape(2, chosen.shape[1], len(nodes), bins).transpose(2, 0, 1, 3))
+
+
 def level_sums(blocks: DataFrame, growth: Growth, bins: int) -> DataFrame:
-    """Each partition's number and sum of labels by node, chosen input and bin."""
+    """Each partition's number and sum of labels by node, chosen input and bin.
+
+    Whole numbers are sent in the smallest type that holds a tree's sums.
+    """
     shared = blocks.sparkSession.sparkContext.broadcast(growth)
-    kind = np.float32 if growth.level >= SINGLE_PRECISION_LEVEL else np.float64
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, labels, held = [], [], []
@@ -173,54 +221,42 @@ def level_sums(blocks: DataFrame, growth: Growth, bins: int) -> DataFrame:
         if not parts:
             return
         label, values, growth = np.concatenate(labels), np.concatenate(held, axis=1), shared.value
-        labels, held, flat, first = [], [], values.ravel(), (1 << growth.level) - 1
-        for tree, (nodes, chosen) in enumerate(zip(growth.open, growth.chosen)):
+        labels, held, flat = [], [], values.ravel()
+        largest = np.abs(label).max() if (label == np.rint(label)).all() else np.inf
+        for tree, nodes in enumerate(growth.open):
             if not len(nodes):
                 continue
             random = np.random.default_rng([growth.seed, parts[0], tree])
-            times = _TIMES_DRAWN.take(random.integers(0, 1 << 16, len(label), np.uint16))
-            rows = np.flatnonzero(times)
-            number = np.full(1 << growth.level, -1)
-            number[nodes] = np.arange(len(nodes))
-            node = number.take(walk(values, rows, growth.feature[tree], growth.threshold[tree], growth.level) - first)
-            if len(nodes) < len(number):
-                rows, node = rows[node >= 0], node[node >= 0]
-            weight = times.take(rows).astype(np.float64)
-            weighted = weight * label.take(rows)
-            sums = np.empty((len(nodes), 2, chosen.shape[1], bins), kind)
-            for i, start in enumerate(chosen.T * len(label)):
-                cell = node * bins + flat.take(start.take(node) + rows)
-                for j, added in enumerate((weight, weighted)):
-                    sums[:, j, i] = np.bincount(cell, added, len(nodes) * bins).reshape(-1, bins)
+            times = _TIMES_DRAWN.take(random.integers(0, 1 << 16, len(label), np.uint16), mode="clip")
+            sums = tree_sums(flat, label, largest, times, growth, tree, bins)
             sent = range(0, len(nodes), SENT_NODES)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(sent), tree, np.int32)), pa.array(np.array(sent, np.int32)),
-                    pa.array(np.full(len(sent), parts[0], np.int32)), pa.array([pa.compress(sums[at : at + SENT_NODES], "lz4", asbytes=True) for at in sent], pa.binary()),
+                    pa.array(np.full(len(sent), parts[0], np.int32)), pa.array([sums.dtype.str] * len(sent)),
+                    pa.array([pa.compress(sums[at : at + SENT_NODES], "lz4", asbytes=True) for at in sent], pa.binary()),
                 ],
-                names=["tree", "first", "part", "sums"],
+                names=["tree", "first", "part", "kind", "sums"],
             )
 
-    return blocks.mapInArrow(tally, "tree int, first int, part int, sums binary")
+    return blocks.mapInArrow(tally, "tree int, first int, part int, kind string, sums binary")
 
 
 def best_splits(sums: DataFrame, growth: Growth, bins: int, partitions: int, least: float) -> pa.Table:
     """The best split of each open node that gains more than ``least`` for each of its rows."""
-    kind = np.float32 if growth.level >= SINGLE_PRECISION_LEVEL else np.float64
-    chosen = growth.chosen[0].shape[1]
-    node_bytes, nodes = 2 * chosen * bins * np.dtype(kind).itemsize, list(map(len, growth.open))
-    size = sum(nodes) * node_bytes * partitions
+    chosen, nodes = growth.chosen[0].shape[1], list(map(len, growth.open))
+    node_sums = 2 * chosen * bins
+    size = sum(nodes) * node_sums * partitions * (4 if growth.level >= SINGLE_PRECISION_LEVEL else 8)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
         for batch in batches:
-            for tree, first, part, sums in zip(*(batch.column(name) for name in ("tree", "first", "part", "sums"))):
-                held[tree.as_py(), first.as_py()].append((part.as_py(), sums.as_buffer()))
+            for tree, first, part, kind, sums in zip(*(batch.column(name) for name in ("tree", "first", "part", "kind", "sums"))):
+                held[tree.as_py(), first.as_py()].append((part.as_py(), np.dtype(kind.as_py()), sums.as_buffer()))
         for (tree, first), parts in held.items():
-            length = min(SENT_NODES, nodes[tree] - first) * node_bytes
-            total = np.zeros(length // np.dtype(kind).itemsize)
-            for _, part in sorted(parts, key=lambda p: p[0]):
-                total += np.frombuffer(pa.decompress(part, length, "lz4"), kind)
+            total = np.zeros(min(SENT_NODES, nodes[tree] - first) * node_sums)
+            for _, kind, part in sorted(parts, key=lambda p: p[0]):
+                total += np.frombuffer(pa.decompress(part, len(total) * kind.itemsize, "lz4"), kind)
             left = total.reshape(-1, 2, chosen, bins).cumsum(axis=-1)
             right = left[..., -1:] - left
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -322,10 +358,10 @@ class ForestModel(Model, _ForestParams, MLWritable, MLReadable):
             cuts, feature, threshold, value = shared.value
             if not len(x):
                 return pa.array([], pa.float64())
-            bins, rows, total = binned(matrix(x), cuts), np.arange(len(x)), np.zeros(len(x))
+            bins, rows, total = binned(matrix(x), cuts).ravel(), np.arange(len(x)), np.zeros(len(x))
             depth, first = value.shape[1].bit_length() - 1, value.shape[1] - 1
             for tree in range(len(value)):
-                total += value[tree].take(walk(bins, rows, feature[tree], threshold[tree], depth) - first)
+                total += value[tree].take(walk(bins, rows, feature[tree].astype(np.int64) * len(x), threshold[tree], depth) - first)
             return pa.array(total / len(value))
 
         return dataset.withColumn(self.getPredictionCol(), predict(vector_to_array(self.getFeaturesCol())))

@@ -47,3 +47,28 @@ def test_saved_trees_give_what_a_walk_by_hand_gives(rows, tmp_path):
                 node = 2 * node + 1 + right
             found.append(value[node - 255])
         assert row.prediction == pytest.approx(np.mean(found))
+
+
+@pytest.mark.parametrize("scale", [1, 0.37])
+@pytest.mark.parametrize("level", [0, 3, 7])
+def test_sums_of_a_level_equal_plain_sums(scale, level, monkeypatch):
+    """Whole labels take one addition per row and input, others two; rows are added up in several pieces."""
+    monkeypatch.setattr(forest, "WALKED_ROWS", 700)
+    random, n, bins = np.random.default_rng(level), 3000, 16
+    growth = forest.Growth(1, 8, 5, 1, 0.0)
+    growth.feature[:], growth.threshold[:] = random.integers(0, 5, growth.feature.shape), random.integers(3, 12, growth.feature.shape)
+    growth.level, growth.open = level, [np.arange(0, 1 << level, 2)]
+    growth._draw_inputs()
+    values, label, times = random.integers(0, bins, (5, n)).astype(np.uint8), random.integers(-60, 60, n) * scale, random.poisson(1, n).astype(np.uint8)
+    expected = np.zeros((len(growth.open[0]), 2, 2, bins))
+    for row in range(n):
+        node = 0
+        for _ in range(level):
+            node = 2 * node + 1 + (values[growth.feature[0, node], row] > growth.threshold[0, node])
+        node -= (1 << level) - 1
+        if node % 2 == 0:
+            for i, used in enumerate(growth.chosen[0][node // 2]):
+                expected[node // 2, :, i, values[used, row]] += times[row], times[row] * label[row]
+    found = forest.tree_sums(values.ravel(), label, 60.0 if scale == 1 else np.inf, times, growth, 0, bins)
+    assert found.dtype.kind == ("i" if scale == 1 else "f")
+    assert found == pytest.approx(expected, rel=1e-5, abs=1e-4)
